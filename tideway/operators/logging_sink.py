@@ -37,13 +37,20 @@ def resolve_level(name: str) -> str:
     return "info"
 
 
-def _logging_pass(level: str, line_col: str):
+def _logging_pass(level: str, line_col: str, to_stderr: bool):
     number = LEVELS[level]
 
     def log_batches(batches):
         import logging as _logging
+        import sys
 
         logger = _logging.getLogger(RECORD_LOGGER)
+        if not logger.hasHandlers():
+            if to_stderr:
+                logger.addHandler(_logging.StreamHandler(sys.stderr))
+                logger.setLevel(min(logger.getEffectiveLevel(), number))
+            else:
+                logger.addHandler(_logging.NullHandler())
         enabled = logger.isEnabledFor(number)
         for batch in batches:
             if enabled:
@@ -54,26 +61,37 @@ def _logging_pass(level: str, line_col: str):
     return log_batches
 
 
-def log_column(df: DataFrame, line_col: str, level: str) -> DataFrame:
-    """Log ``line_col`` of every row at ``level`` on the executors and pass the rows on unchanged."""
-    return df.mapInArrow(_logging_pass(resolve_level(level), line_col), df.schema)
+def log_column(df: DataFrame, line_col: str, level: str, to_stderr: bool = False) -> DataFrame:
+    """Log ``line_col`` of every row at ``level`` on the executors and pass the rows on unchanged.
+
+    When the executor's Python process has no handler for the record logger,
+    lines are discarded unless ``to_stderr`` is set, which sends them to the
+    executor's standard error log.
+    """
+    return df.mapInArrow(_logging_pass(resolve_level(level), line_col, to_stderr), df.schema)
 
 
-def tap(df: DataFrame, line: Column, level: str = "debug") -> DataFrame:
+def tap(df: DataFrame, line: Column, level: str = "debug", to_stderr: bool = False) -> DataFrame:
     """Log one line per row and pass the frame on with its columns, types and values unchanged.
 
     On a stream, apply the tap before ``withWatermark``: the Python pass keeps
     the rows but not the watermark metadata of its input.
     """
-    tapped = log_column(df.withColumn("_tap_line", line), "_tap_line", level)
+    tapped = log_column(df.withColumn("_tap_line", line), "_tap_line", level, to_stderr)
     return tapped.drop("_tap_line")
 
 
-def log_lines(df: DataFrame, line: Column, level: str = "error", keep_cols: tuple[str, ...] = ("seq",)) -> DataFrame:
+def log_lines(
+    df: DataFrame,
+    line: Column,
+    level: str = "error",
+    keep_cols: tuple[str, ...] = ("seq",),
+    to_stderr: bool = False,
+) -> DataFrame:
     """The logging sink as a table: ``keep_cols``, ``level`` and ``line`` per row, each line logged."""
     resolved = resolve_level(level)
     lines = df.select(*keep_cols, F.lit(resolved).alias("level"), line.alias("line"))
-    return log_column(lines, "line", resolved)
+    return log_column(lines, "line", resolved, to_stderr)
 
 
 def write_lines(df: DataFrame, line: Column, path: str) -> None:

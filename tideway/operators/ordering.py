@@ -178,3 +178,39 @@ def rank_in_order(
         count_col=out_col,
         rows_per_bucket=rows_per_bucket,
     ).drop("_one", "_pos_sum")
+
+
+def kth_smallest(df: DataFrame, col: str, k: int):
+    """The exact ``k``-th smallest value (1-based) of ``col``.
+
+    Rows are counted per order bucket (one small row per bucket reaches the
+    driver), then only the bucket holding rank ``k`` is sorted.
+    """
+    bucketed, _ = add_order_buckets(df, col)
+    counts = sorted(
+        (r[0], r[1]) for r in bucketed.groupBy(BUCKET).agg(F.count(F.lit(1))).collect()
+    )
+    seen = 0
+    for bucket, rows in counts:
+        if seen + rows >= k:
+            rank = k - seen
+            w = Window.partitionBy(BUCKET).orderBy(col)
+            hit = (
+                bucketed.filter(F.col(BUCKET) == bucket)
+                .select(col, BUCKET)
+                .withColumn("_rank", F.row_number().over(w))
+                .filter(F.col("_rank") == rank)
+                .select(col)
+                .first()
+            )
+            return hit[0]
+        seen += rows
+    raise ValueError(f"rank {k} is past the {seen} rows of the frame")
+
+
+def lower_median(df: DataFrame, col: str):
+    """The lower median of ``col``: ``col <= it`` selects the first half (rounded up) of the rows."""
+    total = df.select(col).count()
+    if total == 0:
+        raise ValueError("the frame is empty")
+    return kth_smallest(df, col, (total + 1) // 2)
