@@ -31,6 +31,15 @@ MAP_STATE = "occurrences"
 RUNNING_OUTPUT = "seq long, timestamp long, key_name string, key_value string, mean_value double"
 
 
+def _require_state_store(df: DataFrame) -> None:
+    """Keyed processors need the RocksDB state store provider; set it when the session has another."""
+    from tideway.session import ROCKSDB_PROVIDER
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if df.sparkSession.conf.get(key, None) != ROCKSDB_PROVIDER:
+        df.sparkSession.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def _ordered(rows: Iterator[pd.DataFrame], order_cols: Sequence[str]) -> pd.DataFrame:
     chunks = [c for c in rows if len(c)]
     if not chunks:
@@ -176,6 +185,7 @@ def running_mean_stream(
     output_schema: str = RUNNING_OUTPUT,
 ) -> DataFrame:
     """Running mean per key over a stream, one output row per input row."""
+    _require_state_store(events)
     processor = RunningMeanProcessor(order_cols, out_cols)
     grouped = events.groupBy(*key_cols)
     kwargs = {}
@@ -188,6 +198,7 @@ def running_mean_stream(
 
 def list_state_stream(events: DataFrame, key_cols: Sequence[str] = KEYS) -> DataFrame:
     """Keep each key's (seq, value) entries in list state; the output stream is empty."""
+    _require_state_store(events)
     return events.groupBy(*key_cols).transformWithStateInPandas(
         statefulProcessor=ListStateProcessor(),
         outputStructType="seq long",
@@ -198,6 +209,7 @@ def list_state_stream(events: DataFrame, key_cols: Sequence[str] = KEYS) -> Data
 
 def map_state_stream(events: DataFrame, key_cols: Sequence[str] = KEYS) -> DataFrame:
     """Count each key's values in map state; the output stream is empty."""
+    _require_state_store(events)
     return events.groupBy(*key_cols).transformWithStateInPandas(
         statefulProcessor=MapStateProcessor(),
         outputStructType="value int",
@@ -217,6 +229,7 @@ def keyed_process_stream(
     key_cols: Sequence[str] = KEYS,
 ) -> DataFrame:
     """Run ``fn`` per key over a stream with named value, list and map state."""
+    _require_state_store(events)
     processor = KeyedFunctionProcessor(fn, value_schema, list_schema, map_key_schema, map_value_schema)
     return events.groupBy(*key_cols).transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=output_schema, outputMode="Append", timeMode="None"
