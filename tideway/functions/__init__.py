@@ -1,6 +1,6 @@
 """Column expressions used by the operators and jobs."""
 
-from tideway.functions.json_strict import decode_event, payload_text
+from tideway.functions.json_strict import decode_events, payload_text
 from tideway.functions.records import (
     KEY_COLUMNS,
     event_text,
@@ -24,7 +24,7 @@ from tideway.functions.time import (
 __all__ = [
     "KEY_COLUMNS",
     "NO_TIMESTAMP",
-    "decode_event",
+    "decode_events",
     "duration_ms",
     "epoch_ms",
     "event_text",

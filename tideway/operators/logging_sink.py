@@ -37,6 +37,11 @@ def resolve_level(name: str) -> str:
     return "info"
 
 
+def _known(name: str) -> str:
+    level = (name or "").lower()
+    return level if level in LEVELS else "info"
+
+
 def _logging_pass(level: str, line_col: str, to_stderr: bool):
     number = LEVELS[level]
 
@@ -61,23 +66,47 @@ def _logging_pass(level: str, line_col: str, to_stderr: bool):
     return log_batches
 
 
-def log_column(df: DataFrame, line_col: str, level: str, to_stderr: bool = False) -> DataFrame:
+def records_enabled(level: str) -> bool:
+    """Whether the application has enabled the record logger for ``level``.
+
+    Applications configure logging on the driver; taps follow that decision,
+    so a level nobody listens to costs no pass over the data.
+    """
+    return logging.getLogger(RECORD_LOGGER).isEnabledFor(LEVELS[_known(level)])
+
+
+def log_column(
+    df: DataFrame, line_col: str, level: str, to_stderr: bool = False, enabled: bool | None = None
+) -> DataFrame:
     """Log ``line_col`` of every row at ``level`` on the executors and pass the rows on unchanged.
 
-    When the executor's Python process has no handler for the record logger,
-    lines are discarded unless ``to_stderr`` is set, which sends them to the
-    executor's standard error log.
+    ``enabled`` forces (True) or skips (False) the logging pass; by default it
+    follows :func:`records_enabled`. When an executor's Python process has no
+    handler for the record logger, lines are discarded unless ``to_stderr``
+    is set, which sends them to the executor's standard error log.
     """
-    return df.mapInArrow(_logging_pass(resolve_level(level), line_col, to_stderr), df.schema)
+    resolved = _known(level)
+    if enabled is None:
+        enabled = to_stderr or records_enabled(resolved)
+    if not enabled:
+        return df
+    return df.mapInArrow(_logging_pass(resolved, line_col, to_stderr), df.schema)
 
 
-def tap(df: DataFrame, line: Column, level: str = "debug", to_stderr: bool = False) -> DataFrame:
+def tap(
+    df: DataFrame, line: Column, level: str = "debug", to_stderr: bool = False, enabled: bool | None = None
+) -> DataFrame:
     """Log one line per row and pass the frame on with its columns, types and values unchanged.
 
     On a stream, apply the tap before ``withWatermark``: the Python pass keeps
     the rows but not the watermark metadata of its input.
     """
-    tapped = log_column(df.withColumn("_tap_line", line), "_tap_line", level, to_stderr)
+    resolved = _known(level)
+    if enabled is None:
+        enabled = to_stderr or records_enabled(resolved)
+    if not enabled:
+        return df
+    tapped = log_column(df.withColumn("_tap_line", line), "_tap_line", resolved, to_stderr, True)
     return tapped.drop("_tap_line")
 
 
@@ -87,11 +116,12 @@ def log_lines(
     level: str = "error",
     keep_cols: tuple[str, ...] = ("seq",),
     to_stderr: bool = False,
+    enabled: bool | None = True,
 ) -> DataFrame:
     """The logging sink as a table: ``keep_cols``, ``level`` and ``line`` per row, each line logged."""
     resolved = resolve_level(level)
     lines = df.select(*keep_cols, F.lit(resolved).alias("level"), line.alias("line"))
-    return log_column(lines, "line", resolved, to_stderr)
+    return log_column(lines, "line", resolved, to_stderr, enabled)
 
 
 def write_lines(df: DataFrame, line: Column, path: str) -> None:

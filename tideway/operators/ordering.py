@@ -125,6 +125,7 @@ def running_totals(
     sum_col: str = "running_sum",
     count_col: str = "running_count",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """Add inclusive running 64-bit sum and count of ``value_col`` per key in arrival order.
 
@@ -132,7 +133,8 @@ def running_totals(
     ``rows_per_bucket`` of its rows. Each (key, bucket) part is scanned with a
     window; the totals of the key's earlier parts come from a (key, bucket)
     table joined on the same columns the window shuffled by, so the large side
-    is not shuffled again.
+    is not shuffled again. ``initial`` (key columns, ``sum``, ``count``) gives
+    keys starting totals; it is joined to the small (key, bucket) table only.
     """
     keys = list(key_cols)
     order = _as_list(order_cols)
@@ -153,6 +155,16 @@ def running_totals(
             F.coalesce(F.sum("_pc").over(earlier), F.lit(0)).alias("_carry_count"),
         )
     )
+    if initial is not None:
+        seeds = initial.select(
+            *keys, F.col("sum").cast("long").alias("_seed_sum"), F.col("count").cast("long").alias("_seed_count")
+        )
+        carry = (
+            carry.join(seeds, keys, "left")
+            .withColumn("_carry_sum", F.col("_carry_sum") + F.coalesce(F.col("_seed_sum"), F.lit(0)))
+            .withColumn("_carry_count", F.col("_carry_count") + F.coalesce(F.col("_seed_count"), F.lit(0)))
+            .drop("_seed_sum", "_seed_count")
+        )
     return (
         rows.join(carry, part_keys, "inner")
         .withColumn(sum_col, F.col("_part_sum") + F.col("_carry_sum"))

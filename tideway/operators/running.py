@@ -32,13 +32,7 @@ def running_mean(
     example, state exported by an earlier job); keys without a seed row start
     at zero. Output: ``keep_cols``, the key columns and ``mean_value``.
     """
-    totals = running_totals(events, key_cols, order_cols, value_col)
-    total, count = F.col("running_sum"), F.col("running_count")
-    if seed is not None:
-        seeds = seed.select(
-            *key_cols, F.col("sum").cast("long").alias("_seed_sum"), F.col("count").cast("long").alias("_seed_count")
-        )
-        totals = totals.join(seeds, list(key_cols), "left")
-        total = total + F.coalesce(F.col("_seed_sum"), F.lit(0))
-        count = count + F.coalesce(F.col("_seed_count"), F.lit(0))
-    return totals.select(*keep_cols, *key_cols, records.mean(total, count).alias("mean_value"))
+    totals = running_totals(events, key_cols, order_cols, value_col, initial=seed)
+    return totals.select(
+        *keep_cols, *key_cols, records.mean("running_sum", "running_count").alias("mean_value")
+    )

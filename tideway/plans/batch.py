@@ -140,7 +140,7 @@ def log_lines(spark: SparkSession, folder: str, level: str = "WARN") -> DataFram
 def tap_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Every event logged at debug level and passed on unchanged."""
     events = tables.keyed_events(spark, folder)
-    return logging_sink.tap(events, records.event_text(), "debug")
+    return logging_sink.tap(events, records.event_text(), "debug", enabled=True)
 
 
 def decode_messages_strict(spark: SparkSession, folder: str) -> DataFrame:

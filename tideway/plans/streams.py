@@ -18,7 +18,7 @@ from tideway.operators.ordering import lower_median, rank_in_order
 from tideway.operators import logging_sink
 from tideway.sources import tables
 from tideway.sources.tables import GENERATED_EVENTS, KEYED_EVENTS, TOPIC_MESSAGES
-from tideway.streaming import keyed, landing, pipelines, state_tables, windowed
+from tideway.streaming import landing, pipelines, state_tables, windowed
 from tideway.streaming.pipelines import INGESTED_SCHEMA
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -57,11 +57,19 @@ def _running_output(spark: SparkSession, run: _Run) -> DataFrame:
     return spark.read.parquet(run.output).select(*RUNNING_COLUMNS)
 
 
+def _running_job(run: _Run, seed: DataFrame | None = None) -> pipelines.RunningMeanJob:
+    return pipelines.RunningMeanJob(run.checkpoint, run.output, seed=seed, input_line=records.event_text())
+
+
+def _run_running(run: _Run, job: pipelines.RunningMeanJob) -> None:
+    _await(job.start(run.events(), AVAILABLE_NOW))
+
+
 def running_mean_job(spark: SparkSession, folder: str) -> DataFrame:
     """The running-mean job over the whole table: one row per event with its key's mean so far."""
     run = _Run(spark, "running-mean")
     _land_events(spark, folder, run)
-    _await(pipelines.running_mean_job(run.events(), run.checkpoint, run.output, AVAILABLE_NOW))
+    _run_running(run, _running_job(run))
     return _running_output(spark, run)
 
 
@@ -69,8 +77,9 @@ def running_state_reader(spark: SparkSession, folder: str) -> DataFrame:
     """The running-mean job's saved per-key state, read from its checkpoint after all events."""
     run = _Run(spark, "running-state")
     _land_events(spark, folder, run)
-    _await(pipelines.running_mean_job(run.events(), run.checkpoint, run.output, AVAILABLE_NOW))
-    state = state_tables.running_state(spark, run.checkpoint)
+    job = _running_job(run)
+    _run_running(run, job)
+    state = job.state(spark)
     line = F.concat(F.lit("sum = "), F.col("sum").cast("string"), F.lit(", count = "), F.col("count").cast("string"))
     logged = logging_sink.tap(state, F.concat(records.key_value_text(), F.lit(": "), line), "debug")
     return logged.withColumn("status", F.lit(state_tables.STATUS_TEXT))
@@ -82,9 +91,9 @@ def running_mean_resume(spark: SparkSession, folder: str) -> DataFrame:
     events = tables.keyed_events(spark, folder)
     cut = lower_median(events, "seq")
     landing.land_slice(events.filter(F.col("seq") <= cut), run.landing, 0)
-    _await(pipelines.running_mean_job(run.events(), run.checkpoint, run.output, AVAILABLE_NOW))
+    _run_running(run, _running_job(run))
     landing.land_slice(events.filter(F.col("seq") > cut), run.landing, 1)
-    _await(pipelines.running_mean_job(run.events(), run.checkpoint, run.output, AVAILABLE_NOW))
+    _run_running(run, _running_job(run))
     return _running_output(spark, run)
 
 
@@ -93,11 +102,12 @@ def state_as_of_cut(spark: SparkSession, folder: str) -> DataFrame:
     run = _Run(spark, "state-cut")
     events = tables.keyed_events(spark, folder)
     cut = lower_median(events, "seq")
+    job = _running_job(run)
     landing.land_slice(events.filter(F.col("seq") <= cut), run.landing, 0)
-    _await(pipelines.running_mean_job(run.events(), run.checkpoint, run.output, AVAILABLE_NOW))
+    _run_running(run, job)
     landing.land_slice(events.filter(F.col("seq") > cut), run.landing, 1)
-    _await(pipelines.running_mean_job(run.events(), run.checkpoint, run.output, AVAILABLE_NOW))
-    return state_tables.running_state(spark, run.checkpoint, batch_id=0)
+    _run_running(run, job)
+    return job.state(spark, batch_id=0)
 
 
 def state_bootstrap(spark: SparkSession, folder: str, snapshot: int = SNAPSHOT_BATCH) -> DataFrame:
@@ -105,7 +115,7 @@ def state_bootstrap(spark: SparkSession, folder: str, snapshot: int = SNAPSHOT_B
     run = _Run(spark, "bootstrap")
     _land_events(spark, folder, run)
     seed = tables.state_export(spark, folder).filter(F.col("snapshot_batch") == F.lit(snapshot))
-    _await(pipelines.running_mean_job(run.events(), run.checkpoint, run.output, AVAILABLE_NOW, seed=seed))
+    _run_running(run, _running_job(run, seed))
     return _running_output(spark, run)
 
 
@@ -123,8 +133,9 @@ def state_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     events = tables.keyed_events(spark, folder)
     cut = lower_median(events, "seq")
     landing.land_slice(events.filter(F.col("seq") <= cut), first.landing, 0)
-    _await(pipelines.running_mean_job(first.events(), first.checkpoint, first.output, AVAILABLE_NOW))
-    state = state_tables.running_state(spark, first.checkpoint)
+    first_job = _running_job(first)
+    _run_running(first, first_job)
+    state = first_job.state(spark)
     snapshot = tables.state_export(spark, folder).filter(F.col("snapshot_batch") == F.lit(SNAPSHOT_BATCH))
     backfill = snapshot.select("key_name", "key_value", "sum", "count").join(
         state.select("key_name", "key_value"), ["key_name", "key_value"], "left_anti"
@@ -132,9 +143,7 @@ def state_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     rewritten = state.unionByName(backfill)
     second = _Run(spark, "rewrite-second")
     landing.land_slice(events.filter(F.col("seq") > cut), second.landing, 0)
-    _await(
-        pipelines.running_mean_job(second.events(), second.checkpoint, second.output, AVAILABLE_NOW, seed=rewritten)
-    )
+    _run_running(second, _running_job(second, rewritten))
     return _running_output(spark, second)
 
 
@@ -328,15 +337,11 @@ def topic_running_mean(spark: SparkSession, folder: str) -> DataFrame:
     events_path = f"{run.root}/events"
     _ingest_two_runs(spark, folder, run, events_path)
     stream = spark.readStream.schema(INGESTED_SCHEMA).option("recursiveFileLookup", "true").parquet(events_path)
-    means = keyed.running_mean_stream(
-        stream,
-        order_cols=TOPIC_ORDER,
-        out_cols=["part_id", "msg_offset", "timestamp"],
-        output_schema="part_id int, msg_offset long, timestamp long, key_name string, key_value string, mean_value double",
-    )
-    line = records.event_text("timestamp", "key_name", "key_value", "mean_value")
     out = f"{run.root}/means"
-    _await(pipelines._sink(logging_sink.tap(means, line, "error"), f"{run.checkpoint}-means", out, AVAILABLE_NOW))
+    job = pipelines.RunningMeanJob(
+        f"{run.checkpoint}-means", out, order_cols=TOPIC_ORDER, out_cols=["part_id", "msg_offset", "timestamp"]
+    )
+    _await(job.start(stream, AVAILABLE_NOW))
     return spark.read.parquet(out).select("part_id", "msg_offset", "timestamp", "key_name", "key_value", "mean_value")
 
 

@@ -9,7 +9,7 @@ micro-batch every 5 seconds; finite replays pass ``{"availableNow": True}``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,12 +18,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tideway.functions import records
-from tideway.operators import logging_sink
+from tideway.operators import logging_sink, running
 from tideway.sources import topic
 from tideway.sources.tables import TOPIC_MESSAGES
 from tideway.streaming import keyed, versioned
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
+KEYS = ["key_name", "key_value"]
 
 
 def _sink(df: DataFrame, checkpoint: str, output: str | None, trigger: dict | None) -> StreamingQuery:
@@ -35,7 +36,104 @@ def _sink(df: DataFrame, checkpoint: str, output: str | None, trigger: dict | No
     return writer.outputMode("append").start()
 
 
-def running_mean_job(
+RUNNING_TOTALS = "running_totals"
+RUNNING_TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("key_name", T.StringType()),
+        T.StructField("key_value", T.StringType()),
+        T.StructField("sum", T.LongType()),
+        T.StructField("count", T.LongType()),
+    ]
+)
+
+
+class RunningMeanJob:
+    """The running-mean job: one output row per event with its key's mean so far.
+
+    Each micro-batch runs as distributed batch operators through
+    ``foreachBatch``: the batch's rows are scanned per key in arrival order
+    with hot keys split across order buckets
+    (:func:`tideway.operators.ordering.running_totals`), starting from the
+    per-key (sum, count) state of the previous batch; then the state's next
+    version (previous totals plus the batch's) is written beside the
+    checkpoint. Version N depends only on version N-1 and batch N and is
+    written with overwrite, as are batch N's output rows, so a batch re-run
+    after a failure changes nothing. No row leaves the JVM except for logging.
+
+    Input rows are logged at debug level, output rows at ``output_level``.
+    ``seed`` (key columns, ``sum``, ``count``) gives keys starting totals on a
+    new checkpoint. State never expires.
+    """
+
+    def __init__(
+        self,
+        checkpoint: str,
+        output: str,
+        seed: DataFrame | None = None,
+        order_cols: Sequence[str] = ("seq",),
+        out_cols: Sequence[str] = ("seq", "timestamp"),
+        input_line: Column | None = None,
+        output_level: str = "error",
+    ):
+        self.checkpoint = checkpoint
+        self.output = output
+        self.root = f"{checkpoint.rstrip('/')}/running_state"
+        self.seed = seed
+        self.order_cols = list(order_cols)
+        self.out_cols = list(out_cols)
+        self.input_line = input_line
+        self.output_level = output_level
+
+    def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        if batch_id == 0 and self.seed is not None:
+            return self.seed.select(*RUNNING_TOTALS_SCHEMA.fieldNames())
+        return versioned.read_version(spark, self.root, RUNNING_TOTALS, batch_id - 1, RUNNING_TOTALS_SCHEMA)
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        events = batch.persist()
+        try:
+            if self.input_line is not None:
+                logging_sink.drain(logging_sink.tap(events, self.input_line, "debug"))
+            before = self._previous(spark, batch_id).persist()
+            means = running.running_mean(
+                events, KEYS, self.order_cols, keep_cols=self.out_cols, seed=before
+            )
+            line = records.event_text("timestamp", "key_name", "key_value", "mean_value")
+            logging_sink.tap(means, line, self.output_level).write.mode("overwrite").parquet(
+                versioned.batch_path(self.output, batch_id)
+            )
+            totals = events.groupBy(*KEYS).agg(
+                F.sum(F.col("value").cast("long")).alias("sum"), F.count(F.lit(1)).alias("count")
+            )
+            after = before.unionByName(totals).groupBy(*KEYS).agg(
+                F.sum("sum").alias("sum"), F.sum("count").alias("count")
+            )
+            versioned.write_version(after, self.root, RUNNING_TOTALS, batch_id)
+            before.unpersist()
+        finally:
+            events.unpersist()
+
+    def start(self, events: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+        return (
+            events.writeStream.foreachBatch(self.process_batch)
+            .option("checkpointLocation", self.checkpoint)
+            .trigger(**(trigger or DEFAULT_TRIGGER))
+            .start()
+        )
+
+    def outputs(self, spark: SparkSession) -> DataFrame:
+        """Every row the job has written."""
+        return spark.read.parquet(self.output).drop(versioned.BATCH_ID)
+
+    def state(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
+        """Per-key ``sum`` and ``count`` as of ``batch_id`` (default: the latest batch)."""
+        if batch_id is None:
+            batch_id = versioned.latest_batch(spark, self.root, RUNNING_TOTALS, RUNNING_TOTALS_SCHEMA)
+        return versioned.read_version(spark, self.root, RUNNING_TOTALS, batch_id, RUNNING_TOTALS_SCHEMA)
+
+
+def running_mean_stateful_job(
     events: DataFrame,
     checkpoint: str,
     output: str,
@@ -44,10 +142,12 @@ def running_mean_job(
     input_line: Column | None = None,
     output_level: str = "error",
 ) -> StreamingQuery:
-    """The running-mean job: one output row per event with its key's mean so far.
+    """The running-mean job on a keyed stateful processor in Spark's state store.
 
-    Input rows are logged at debug level, output rows at ``output_level``.
-    ``seed`` gives keys an initial ``sum`` and ``count`` (a new checkpoint is required).
+    The per-key (sum, count) lives in the RocksDB state store, readable with
+    :func:`tideway.streaming.state_tables.running_state`. Each key's rows of a
+    micro-batch are folded by one Python call, which suits small, frequent
+    micro-batches; :class:`RunningMeanJob` is the throughput design.
     """
     logged_in = logging_sink.tap(events, input_line if input_line is not None else records.event_text(), "debug")
     means = keyed.running_mean_stream(logged_in, seed=seed)
@@ -98,7 +198,7 @@ def passthrough_job(
 
 def tap_job(stream: DataFrame, line: Column, checkpoint: str, output: str, trigger: dict | None = None) -> StreamingQuery:
     """Log every row of a stream at debug level and write the rows unchanged."""
-    return _sink(logging_sink.tap(stream, line, "debug"), checkpoint, output, trigger)
+    return _sink(logging_sink.tap(stream, line, "debug", enabled=True), checkpoint, output, trigger)
 
 
 # Ingest of raw topic messages -------------------------------------------------------------
