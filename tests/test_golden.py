@@ -148,3 +148,33 @@ def test_tap_keeps_event_time_downstream(spark, tmp_path):
     q = pipelines._sink(agg.select("key_name", "key_value", F.col("window.end").alias("end"), "n"), str(tmp_path / "ck"), str(tmp_path / "out"), {"availableNow": True})
     q.awaitTermination()
     assert spark.read.parquet(str(tmp_path / "out")).count() >= 1
+
+
+def test_silent_source_is_released_after_idle_timeout(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    schema = T.StructType(
+        [
+            T.StructField("source", T.StringType()),
+            T.StructField("timestamp", T.LongType()),
+            T.StructField("key_name", T.StringType()),
+            T.StructField("key_value", T.StringType()),
+            T.StructField("value", T.IntegerType()),
+        ]
+    )
+    # Made-up rows: source "busy/0" keeps advancing, "quiet/0" sends one row and falls silent.
+    batches = [
+        [("busy/0", 1000, "a", "x", 1), ("quiet/0", 500, "b", "x", 2)],
+        [("busy/0", 25000, "a", "x", 3)],
+        [("busy/0", 45000, "a", "x", 5), ("busy/0", 1500, "a", "x", 100)],
+    ]
+
+    def run(idle_ms, name):
+        job = windowed.CombinedProgressWindowedJob(str(tmp_path / name / "ck"), str(tmp_path / name / "out"), idle_ms=idle_ms)
+        for i, rows in enumerate(batches):
+            landing.land_slice(spark.createDataFrame(rows, schema), str(tmp_path / name / "in"), i)
+            job.start(landing.read_landed(spark, str(tmp_path / name / "in"), schema), {"availableNow": True}).awaitTermination()
+        return {(r["key_name"], r["window_end"], r["mean_value"]) for r in windowed.emitted(spark, str(tmp_path / name / "out")).collect()}
+
+    assert run(10_000, "idle") == {("a", 20000, 1.0), ("b", 20000, 2.0), ("a", 40000, 3.0)}
+    assert run(10**12, "never-idle") == set()

@@ -11,12 +11,13 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tideway import session
 from tideway.functions import records
-from tideway.operators.ordering import lower_median, rank_in_order
+from tideway.operators.ordering import BUCKET, add_order_buckets, lower_median, rank_in_order
 from tideway.operators import logging_sink
-from tideway.sources import tables
+from tideway.sources import tables, topic
 from tideway.sources.tables import GENERATED_EVENTS, KEYED_EVENTS, TOPIC_MESSAGES
 from tideway.streaming import landing, pipelines, state_tables, windowed
 from tideway.streaming.pipelines import INGESTED_SCHEMA
@@ -367,3 +368,48 @@ def running_state_upsert(spark: SparkSession, folder: str, snapshot: int = SNAPS
     job = pipelines.UpsertJob(run.checkpoint, initial)
     _await(job.start(landing.read_landed(spark, run.landing, KEYED_EVENTS, max_files_per_trigger=1), AVAILABLE_NOW))
     return job.table(spark).select("key_name", "key_value", "sum", "count", "mean_value")
+
+
+SOURCE_COLUMNS = ["source", "timestamp", "key_name", "key_value", "value"]
+_SOURCE_STRUCT = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("timestamp", T.LongType()),
+        T.StructField("key_name", T.StringType()),
+        T.StructField("key_value", T.StringType()),
+        T.StructField("value", T.IntegerType()),
+    ]
+)
+LEGACY_TOPIC = "device-metrics-legacy"
+
+
+def multi_source_watermark(spark: SparkSession, folder: str, slices: int = 4, idle_ms: int = 10_000) -> DataFrame:
+    """Windowed means over two sources with a combined, idle-aware watermark.
+
+    Sources: every partition of ``keyed_events`` (arrival order ``seq``) and
+    every partition of the sparse legacy topic in ``topic_messages`` (decoded
+    strictly, copies once, arrival order ``broker_time``). Both are replayed
+    side by side in ``slices`` micro-batches. The watermark is the lowest
+    progress among partitions that are not idle (trailing the leader by more
+    than ``idle_ms``), so the legacy topic's silent partitions do not stall
+    the windows of the busy ones.
+    """
+    run = _Run(spark, "multi-source")
+    events = tables.keyed_events(spark, folder).withColumn(
+        "source", F.concat(F.lit("keyed_events/"), F.col("source_part").cast("string"))
+    )
+    legacy = topic.accepted_events(tables.topic_messages(spark, folder), LEGACY_TOPIC).withColumn(
+        "source", F.concat(F.lit(f"{LEGACY_TOPIC}/"), F.col("part_id").cast("string"))
+    )
+    busy, n_busy = add_order_buckets(events, "seq", min_buckets=slices, max_buckets=slices)
+    quiet, n_quiet = add_order_buckets(legacy, "broker_time", min_buckets=slices, max_buckets=slices)
+    busy_in, quiet_in = f"{run.landing}/events", f"{run.landing}/legacy"
+    job = windowed.CombinedProgressWindowedJob(run.checkpoint, run.output, idle_ms=idle_ms)
+    for i in range(max(n_busy, n_quiet)):
+        landing.land_slice(busy.filter(F.col(BUCKET) == i).select(*SOURCE_COLUMNS), busy_in, i)
+        landing.land_slice(quiet.filter(F.col(BUCKET) == i).select(*SOURCE_COLUMNS), quiet_in, i)
+        stream = landing.read_landed(spark, busy_in, _SOURCE_STRUCT).unionByName(
+            landing.read_landed(spark, quiet_in, _SOURCE_STRUCT)
+        )
+        _await(job.start(stream, AVAILABLE_NOW))
+    return windowed.emitted(spark, run.output).select("key_name", "key_value", "window_end", "mean_value")
