@@ -69,3 +69,25 @@ def test_merged_partials_equal_one_aggregate(spark, rows, tasks, parts, copies):
     got = {(r["key_name"], r["key_value"], r["window_start"]): (r["sum"], r["count"], r["max_ts"]) for r in aggregate.merge_partials(df).collect()}
     whole = pdf.groupby(["key_name", "key_value", "window_start"]).agg(s=("value", "sum"), c=("value", "size"), m=("timestamp", "max"))
     assert got == {k: (int(s), int(c), int(m)) for k, s, c, m in whole.itertuples()}
+
+
+@SETTINGS
+@given(
+    rows=st.lists(EVENT, min_size=1, max_size=60),
+    size=st.sampled_from([1000, 20000, 50000]),
+    parts=st.integers(1, 5),
+    carried=st.one_of(st.none(), st.integers(0, 200_000)),
+)
+def test_late_flags_equal_sequential_rule(spark, rows, size, parts, carried):
+    from tideway.operators import lateness, windows
+
+    df = windows.assign_tumbling(_frame(spark, rows, parts), size)
+    by_lookup = {r["seq"]: r["is_late"] for r in lateness.flag_late(df, "seq", initial=carried, grid_ms=size).collect()}
+    by_scan = {r["seq"]: r["is_late"] for r in lateness.flag_late_scan(df, "seq", initial=carried).collect()}
+    best = carried
+    for i, (_, _, ts) in enumerate(rows):
+        end = ts - ts % size + size
+        expected = best is not None and best >= end
+        assert by_lookup[i * 7 + 3] == expected
+        assert by_scan[i * 7 + 3] == expected
+        best = ts if best is None else max(best, ts)
