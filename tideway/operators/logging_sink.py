@@ -110,6 +110,46 @@ def tap(
     return tapped.drop("_tap_line")
 
 
+def _logging_drain(level: str, to_stderr: bool):
+    number = LEVELS[level]
+
+    def log_and_drop(batches):
+        import logging as _logging
+        import sys
+
+        logger = _logging.getLogger(RECORD_LOGGER)
+        if not logger.hasHandlers():
+            if to_stderr:
+                logger.addHandler(_logging.StreamHandler(sys.stderr))
+                logger.setLevel(min(logger.getEffectiveLevel(), number))
+            else:
+                logger.addHandler(_logging.NullHandler())
+        if logger.isEnabledFor(number):
+            for batch in batches:
+                for line in batch.column(0).to_pylist():
+                    logger.log(number, line)
+        return iter(())
+
+    return log_and_drop
+
+
+def log_rows(df: DataFrame, line: Column, level: str, to_stderr: bool = False, enabled: bool | None = None) -> None:
+    """Log one line per row of ``df`` at ``level`` on the executors (an action; no rows come back).
+
+    Only the line text is sent to Python, one way. Use it on data that is
+    cheap to read again, such as output a job has just written.
+    """
+    resolved = _known(level)
+    if enabled is None:
+        enabled = to_stderr or records_enabled(resolved)
+    if not enabled:
+        return
+    lines = df.select(line.alias("_line"))
+    lines.mapInArrow(_logging_drain(resolved, to_stderr), lines.schema).write.format("noop").mode(
+        "overwrite"
+    ).save()
+
+
 def log_lines(
     df: DataFrame,
     line: Column,

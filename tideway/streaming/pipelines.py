@@ -99,10 +99,10 @@ class RunningMeanJob:
             means = running.running_mean(
                 events, KEYS, self.order_cols, keep_cols=self.out_cols, seed=before
             )
+            written = versioned.batch_path(self.output, batch_id)
+            means.write.mode("overwrite").parquet(written)
             line = records.event_text("timestamp", "key_name", "key_value", "mean_value")
-            logging_sink.tap(means, line, self.output_level).write.mode("overwrite").parquet(
-                versioned.batch_path(self.output, batch_id)
-            )
+            logging_sink.log_rows(spark.read.parquet(written), line, self.output_level)
             totals = events.groupBy(*KEYS).agg(
                 F.sum(F.col("value").cast("long")).alias("sum"), F.count(F.lit(1)).alias("count")
             )
