@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tideway.functions import records, time
 
 KEYS = list(records.KEY_COLUMNS)
+# Largest number of distinct (window start, zone) pairs whose ends are broadcast.
+MAX_ZONED_PAIRS = 1_000_000
 
 
 def assign_tumbling(
@@ -49,12 +51,19 @@ def assign_zoned(
     """Add ``window_start`` (UTC-aligned) and ``window_end`` (one ``length`` ``unit`` later in the row's zone)."""
     size_ms = time.duration_ms(length, unit)
     ts = time.require_timestamp(ts_col) if guard else F.col(ts_col)
-    out = df.withColumn("window_start", time.window_start(ts, size_ms)).withColumn(
-        "window_end", time.zoned_window_end("window_start", zone_col, length, unit)
-    )
+    started = df.withColumn("window_start", time.window_start(ts, size_ms))
     if guard:
-        out = out.filter(time.timestamp_guard(ts_col))
-    return out
+        started = started.filter(time.timestamp_guard(ts_col))
+    if not time.is_day_unit(unit):
+        return started.withColumn("window_end", time.zoned_window_end("window_start", zone_col, length, unit))
+    # The end depends only on (start, zone): compute it once per distinct pair and look it up.
+    pairs = started.select("window_start", zone_col).distinct().persist()
+    if pairs.count() > MAX_ZONED_PAIRS:
+        pairs.unpersist()
+        return started.withColumn("window_end", time.zoned_window_end("window_start", zone_col, length, unit))
+    ends = pairs.withColumn("window_end", time.zoned_window_end("window_start", zone_col, length, unit))
+    # At most MAX_ZONED_PAIRS rows (checked above): broadcast, so the rows are not shuffled.
+    return started.join(F.broadcast(ends), ["window_start", zone_col], "left").select(*started.columns, "window_end")
 
 
 def window_totals(
