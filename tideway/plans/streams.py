@@ -8,6 +8,8 @@ batch read of what the job wrote or of the state it saved.
 
 from __future__ import annotations
 
+import functools
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +48,21 @@ def _await(query) -> None:
     query.awaitTermination()
 
 
+def _replay(table: str = "keyed_events"):
+    """Run a replay with shuffle and state partitions sized to its input table, then restore the setting."""
+
+    def wrap(fn):
+        @functools.wraps(fn)
+        def run(spark: SparkSession, folder: str, *args, **kwargs) -> DataFrame:
+            rows = tables.read_table(spark, folder, table).count()
+            with session.shuffle_partitions(spark, session.state_partitions(spark, rows)):
+                return fn(spark, folder, *args, **kwargs)
+
+        return run
+
+    return wrap
+
+
 def _land_events(spark: SparkSession, folder: str, run: _Run, cut=None) -> None:
     events = tables.keyed_events(spark, folder)
     if cut is None:
@@ -66,6 +83,7 @@ def _run_running(run: _Run, job: pipelines.RunningMeanJob) -> None:
     _await(job.start(run.events(), AVAILABLE_NOW))
 
 
+@_replay("keyed_events")
 def running_mean_job(spark: SparkSession, folder: str) -> DataFrame:
     """The running-mean job over the whole table: one row per event with its key's mean so far."""
     run = _Run(spark, "running-mean")
@@ -74,6 +92,7 @@ def running_mean_job(spark: SparkSession, folder: str) -> DataFrame:
     return _running_output(spark, run)
 
 
+@_replay("keyed_events")
 def running_state_reader(spark: SparkSession, folder: str) -> DataFrame:
     """The running-mean job's saved per-key state, read from its checkpoint after all events."""
     run = _Run(spark, "running-state")
@@ -86,6 +105,7 @@ def running_state_reader(spark: SparkSession, folder: str) -> DataFrame:
     return logged.withColumn("status", F.lit(state_tables.STATUS_TEXT))
 
 
+@_replay("keyed_events")
 def running_mean_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Stop the running-mean job at the median seq, restart it from its checkpoint, and union both runs' rows."""
     run = _Run(spark, "running-resume")
@@ -98,6 +118,7 @@ def running_mean_resume(spark: SparkSession, folder: str) -> DataFrame:
     return _running_output(spark, run)
 
 
+@_replay("keyed_events")
 def state_as_of_cut(spark: SparkSession, folder: str) -> DataFrame:
     """The running-mean job's state at the checkpoint taken at the median seq, not the latest."""
     run = _Run(spark, "state-cut")
@@ -111,6 +132,7 @@ def state_as_of_cut(spark: SparkSession, folder: str) -> DataFrame:
     return job.state(spark, batch_id=0)
 
 
+@_replay("keyed_events")
 def state_bootstrap(spark: SparkSession, folder: str, snapshot: int = SNAPSHOT_BATCH) -> DataFrame:
     """A new running-mean job seeded from an exported snapshot, continued over all events."""
     run = _Run(spark, "bootstrap")
@@ -120,6 +142,7 @@ def state_bootstrap(spark: SparkSession, folder: str, snapshot: int = SNAPSHOT_B
     return _running_output(spark, run)
 
 
+@_replay("keyed_events")
 def state_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     """Read a stopped job's state, rewrite it, and start a new job from the rewritten state.
 
@@ -148,6 +171,7 @@ def state_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     return _running_output(spark, second)
 
 
+@_replay("keyed_events")
 def list_state_reader(spark: SparkSession, folder: str) -> DataFrame:
     """Every entry of the per-key list state after all events, with its position in arrival order."""
     run = _Run(spark, "list-state")
@@ -158,6 +182,7 @@ def list_state_reader(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.select("key_name", "key_value", "position", "seq", "value")
 
 
+@_replay("keyed_events")
 def map_state_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The per-key map from value to occurrences, read from the checkpoint after all events."""
     run = _Run(spark, "map-state")
@@ -167,20 +192,37 @@ def map_state_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _value_jumps(key: tuple, rows: pd.DataFrame, state) -> pd.DataFrame:
-    """Per event: the key's previous value, how often this value was seen before, and the history length."""
-    previous = state.value.get()[0] if state.value.exists() else None
-    out = []
-    for seq, value in zip(rows["seq"].tolist(), rows["value"].tolist()):
+    """Per event: the key's previous value, how often this value was seen before, and the history.
+
+    State calls are batched per key and micro-batch: one read of the previous
+    value, one map read and write per distinct value, one list append.
+    """
+    values = rows["value"].astype("int64")
+    previous = values.shift(1).astype("Int64")
+    if state.value.exists():
+        previous.iloc[0] = int(state.value.get()[0])
+    seen_here = rows.groupby("value").cumcount().astype("int64")
+    seen_before = seen_here.copy()
+    for value, n in values.value_counts().items():
         entry = (int(value),)
-        seen = state.map.getValue(entry)[0] if state.map.containsKey(entry) else 0
-        state.map.updateValue(entry, (seen + 1,))
-        state.list.appendValue((int(seq), int(value)))
-        out.append((int(seq), key[0], key[1], int(value), previous, int(seen)))
-        previous = int(value)
-    state.value.update((previous,))
-    return pd.DataFrame(out, columns=["seq", "key_name", "key_value", "value", "previous_value", "seen_before"])
+        earlier = state.map.getValue(entry)[0] if state.map.containsKey(entry) else 0
+        seen_before[values == value] += earlier
+        state.map.updateValue(entry, (earlier + int(n),))
+    state.list.appendList(list(zip(rows["seq"].astype("int64").tolist(), values.tolist())))
+    state.value.update((int(values.iloc[-1]),))
+    return pd.DataFrame(
+        {
+            "seq": rows["seq"].astype("int64").to_numpy(),
+            "key_name": key[0],
+            "key_value": key[1],
+            "value": rows["value"].astype("int32").to_numpy(),
+            "previous_value": previous,
+            "seen_before": seen_before.to_numpy(),
+        }
+    )
 
 
+@_replay("keyed_events")
 def keyed_process(spark: SparkSession, folder: str) -> DataFrame:
     """A user function run per key over the event stream with value, list and map state.
 
@@ -223,12 +265,14 @@ def _windowed_job_runs(spark: SparkSession, folder: str, name: str, cut=None, as
     return run
 
 
+@_replay("keyed_events")
 def windowed_mean_job(spark: SparkSession, folder: str) -> DataFrame:
     """The windowed-mean job over the whole table: each closed 20 s window's mean per key."""
     run = _windowed_job_runs(spark, folder, "windowed-mean")
     return windowed.emitted(spark, run.output).select("key_name", "key_value", "window_end", "mean_value")
 
 
+@_replay("keyed_events")
 def windowed_mean_resume(spark: SparkSession, folder: str) -> DataFrame:
     """The windowed-mean job stopped at the median seq and restarted from its checkpoint."""
     cut = lower_median(tables.keyed_events(spark, folder), "seq")
@@ -236,6 +280,7 @@ def windowed_mean_resume(spark: SparkSession, folder: str) -> DataFrame:
     return windowed.emitted(spark, run.output).select("key_name", "key_value", "window_end", "mean_value")
 
 
+@_replay("keyed_events")
 def open_window_reader(spark: SparkSession, folder: str) -> DataFrame:
     """The windowed-mean job's open windows after all events, read from its checkpoint."""
     run = _windowed_job_runs(spark, folder, "open-windows")
@@ -258,6 +303,7 @@ def open_window_reader(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@_replay("keyed_events")
 def open_windows_as_of_cut(spark: SparkSession, folder: str) -> DataFrame:
     """The windowed job's open windows at the checkpoint taken at the median seq."""
     cut = lower_median(tables.keyed_events(spark, folder), "seq")
@@ -265,12 +311,14 @@ def open_windows_as_of_cut(spark: SparkSession, folder: str) -> DataFrame:
     return windowed.open_windows(spark, run.checkpoint, batch_id=0)
 
 
+@_replay("keyed_events")
 def state_timers(spark: SparkSession, folder: str) -> DataFrame:
     """Pending event-time timers of the windowed job's open windows."""
     run = _windowed_job_runs(spark, folder, "timers")
     return windowed.pending_timers(spark, run.checkpoint)
 
 
+@_replay("keyed_events")
 def zoned_daily_mean_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The windowed job with one-day zoned windows: each closed window's mean per key."""
     run = _windowed_job_runs(spark, folder, "zoned-stream", assign=windowed.zoned(1, "day"))
@@ -279,6 +327,7 @@ def zoned_daily_mean_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@_replay("generated_events")
 def generator_passthrough_job(spark: SparkSession, folder: str) -> DataFrame:
     """The generator job: captured generator records streamed, logged and passed through."""
     run = _Run(spark, "generator")
@@ -297,6 +346,7 @@ def generator_passthrough_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(run.output).select("gen_seq", "key", "value")
 
 
+@_replay("keyed_events")
 def tap_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The event stream logged at debug level and passed on unchanged."""
     run = _Run(spark, "tap-stream")
@@ -305,6 +355,7 @@ def tap_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(run.output).select(*KEYED_EVENTS.fieldNames())
 
 
+@_replay("topic_messages")
 def ingest_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the event topic in two runs (stop half way, resume): decoded, de-duplicated events."""
     run = _Run(spark, "ingest")
@@ -328,6 +379,7 @@ def _ingest_two_runs(spark: SparkSession, folder: str, run: _Run, events_path: s
 TOPIC_ORDER = ["broker_time", "part_id", "msg_offset"]
 
 
+@_replay("topic_messages")
 def topic_running_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Raw topic to running means: ingest (decode, de-duplicate, quarantine), then the running-mean job.
 
@@ -346,6 +398,7 @@ def topic_running_mean(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).select("part_id", "msg_offset", "timestamp", "key_name", "key_value", "mean_value")
 
 
+@_replay("topic_messages")
 def topic_windowed_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Raw topic to closed 20 s window means: ingest, then the windowed job in broker arrival order."""
     run = _Run(spark, "topic-windowed")
@@ -358,6 +411,7 @@ def topic_windowed_mean(spark: SparkSession, folder: str) -> DataFrame:
     return windowed.emitted(spark, out).select("key_name", "key_value", "window_end", "mean_value")
 
 
+@_replay("keyed_events")
 def running_state_upsert(spark: SparkSession, folder: str, snapshot: int = SNAPSHOT_BATCH) -> DataFrame:
     """Per-key running state: an exported snapshot upserted with every micro-batch of events."""
     run = _Run(spark, "upsert")
@@ -383,6 +437,7 @@ _SOURCE_STRUCT = T.StructType(
 LEGACY_TOPIC = "device-metrics-legacy"
 
 
+@_replay("keyed_events")
 def multi_source_watermark(spark: SparkSession, folder: str, slices: int = 4, idle_ms: int = 10_000) -> DataFrame:
     """Windowed means over two sources with a combined, idle-aware watermark.
 

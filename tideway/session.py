@@ -7,7 +7,9 @@ library never picks a machine-local folder on its own.
 
 from __future__ import annotations
 
+import math
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +54,36 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Rows per state partition that a stream replay aims for.
+ROWS_PER_STATE_PARTITION = 2_000_000
+
+
+def state_partitions(spark: SparkSession, rows: int) -> int:
+    """Shuffle (and state) partitions for a stream over about ``rows`` rows per micro-batch.
+
+    Never more than the session's ``spark.sql.shuffle.partitions`` and never
+    fewer than the cluster's default parallelism.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_STATE_PARTITION))
+    return max(1, min(configured, wanted))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int):
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n``, then restore it.
+
+    A stateful stream fixes its state partition count from this setting when
+    its checkpoint is created; later restarts keep that count.
+    """
+    before = spark.conf.get("spark.sql.shuffle.partitions", None)
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield n
+    finally:
+        if before is None:
+            spark.conf.unset("spark.sql.shuffle.partitions")
+        else:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
