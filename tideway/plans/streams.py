@@ -1,9 +1,10 @@
 """Stream jobs replayed over a folder of Parquet tables.
 
-Each function lands its input table in arrival order into a fresh folder
-below ``spark.checkpoint.dir``, runs the stream job on it with
-``availableNow`` (one or more runs on the same checkpoint), and returns a
-batch read of what the job wrote or of the state it saved.
+Each function runs a stream job with ``availableNow`` in a fresh folder below
+``spark.checkpoint.dir`` and returns a batch read of what the job wrote or of
+the state it saved. A job over a whole table streams the table's files in
+place; a job that must stop at a cut and resume lands the table there as
+consecutive slices of arrival order (one run per slice, on one checkpoint).
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from tideway.functions import records
 from tideway.operators.ordering import BUCKET, add_order_buckets, lower_median, rank_in_order
 from tideway.operators import logging_sink
 from tideway.sources import tables, topic
-from tideway.sources.tables import GENERATED_EVENTS, KEYED_EVENTS, TOPIC_MESSAGES
+from tideway.sources.tables import KEYED_EVENTS, TOPIC_MESSAGES
 from tideway.streaming import landing, pipelines, state_tables, windowed
 from tideway.streaming.pipelines import INGESTED_SCHEMA
 
@@ -44,6 +45,11 @@ class _Run:
         return landing.read_landed(self.spark, self.landing, KEYED_EVENTS)
 
 
+def _table_stream(spark: SparkSession, folder: str, name: str = "keyed_events") -> DataFrame:
+    """The whole table as one stream, read in place."""
+    return landing.read_table_stream(spark, tables.table_path(folder, name), tables.SCHEMAS[name])
+
+
 def _await(query) -> None:
     query.awaitTermination()
 
@@ -63,14 +69,6 @@ def _replay(table: str = "keyed_events"):
     return wrap
 
 
-def _land_events(spark: SparkSession, folder: str, run: _Run, cut=None) -> None:
-    events = tables.keyed_events(spark, folder)
-    if cut is None:
-        landing.land_slice(events, run.landing, 0)
-    else:
-        landing.land_between(events, run.landing, "seq", [cut])
-
-
 def _running_output(spark: SparkSession, run: _Run) -> DataFrame:
     return spark.read.parquet(run.output).select(*RUNNING_COLUMNS)
 
@@ -79,16 +77,15 @@ def _running_job(run: _Run, seed: DataFrame | None = None) -> pipelines.RunningM
     return pipelines.RunningMeanJob(run.checkpoint, run.output, seed=seed, input_line=records.event_text())
 
 
-def _run_running(run: _Run, job: pipelines.RunningMeanJob) -> None:
-    _await(job.start(run.events(), AVAILABLE_NOW))
+def _run_running(run: _Run, job: pipelines.RunningMeanJob, stream: DataFrame | None = None) -> None:
+    _await(job.start(run.events() if stream is None else stream, AVAILABLE_NOW))
 
 
 @_replay("keyed_events")
 def running_mean_job(spark: SparkSession, folder: str) -> DataFrame:
     """The running-mean job over the whole table: one row per event with its key's mean so far."""
     run = _Run(spark, "running-mean")
-    _land_events(spark, folder, run)
-    _run_running(run, _running_job(run))
+    _run_running(run, _running_job(run), _table_stream(spark, folder))
     return _running_output(spark, run)
 
 
@@ -96,9 +93,8 @@ def running_mean_job(spark: SparkSession, folder: str) -> DataFrame:
 def running_state_reader(spark: SparkSession, folder: str) -> DataFrame:
     """The running-mean job's saved per-key state, read from its checkpoint after all events."""
     run = _Run(spark, "running-state")
-    _land_events(spark, folder, run)
     job = _running_job(run)
-    _run_running(run, job)
+    _run_running(run, job, _table_stream(spark, folder))
     state = job.state(spark)
     line = F.concat(F.lit("sum = "), F.col("sum").cast("string"), F.lit(", count = "), F.col("count").cast("string"))
     logged = logging_sink.tap(state, F.concat(records.key_value_text(), F.lit(": "), line), "debug")
@@ -136,9 +132,8 @@ def state_as_of_cut(spark: SparkSession, folder: str) -> DataFrame:
 def state_bootstrap(spark: SparkSession, folder: str, snapshot: int = SNAPSHOT_BATCH) -> DataFrame:
     """A new running-mean job seeded from an exported snapshot, continued over all events."""
     run = _Run(spark, "bootstrap")
-    _land_events(spark, folder, run)
     seed = tables.state_export(spark, folder).filter(F.col("snapshot_batch") == F.lit(snapshot))
-    _run_running(run, _running_job(run, seed))
+    _run_running(run, _running_job(run, seed), _table_stream(spark, folder))
     return _running_output(spark, run)
 
 
@@ -175,8 +170,7 @@ def state_rewrite(spark: SparkSession, folder: str) -> DataFrame:
 def list_state_reader(spark: SparkSession, folder: str) -> DataFrame:
     """Every entry of the per-key list state after all events, with its position in arrival order."""
     run = _Run(spark, "list-state")
-    _land_events(spark, folder, run)
-    _await(pipelines.list_state_job(run.events(), run.checkpoint, AVAILABLE_NOW))
+    _await(pipelines.list_state_job(_table_stream(spark, folder), run.checkpoint, AVAILABLE_NOW))
     entries = state_tables.list_entries(spark, run.checkpoint)
     ranked = rank_in_order(entries, ["key_name", "key_value"], "seq", "position")
     return ranked.select("key_name", "key_value", "position", "seq", "value")
@@ -186,8 +180,7 @@ def list_state_reader(spark: SparkSession, folder: str) -> DataFrame:
 def map_state_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The per-key map from value to occurrences, read from the checkpoint after all events."""
     run = _Run(spark, "map-state")
-    _land_events(spark, folder, run)
-    _await(pipelines.map_state_job(run.events(), run.checkpoint, AVAILABLE_NOW))
+    _await(pipelines.map_state_job(_table_stream(spark, folder), run.checkpoint, AVAILABLE_NOW))
     return state_tables.map_entries(spark, run.checkpoint)
 
 
@@ -231,11 +224,10 @@ def keyed_process(spark: SparkSession, folder: str) -> DataFrame:
     and keeps the key's history in list state.
     """
     run = _Run(spark, "keyed-process")
-    _land_events(spark, folder, run)
     schema = "seq long, key_name string, key_value string, value int, previous_value long, seen_before long"
     _await(
         pipelines.keyed_process_job(
-            run.events(), _value_jumps, schema, run.checkpoint, run.output, AVAILABLE_NOW, value_schema="v long"
+            _table_stream(spark, folder), _value_jumps, schema, run.checkpoint, run.output, AVAILABLE_NOW, value_schema="v long"
         )
     )
     return spark.read.parquet(run.output)
@@ -255,8 +247,7 @@ def _windowed_job_runs(spark: SparkSession, folder: str, name: str, cut=None, as
     job = _windowed_run(spark, run, assign)
     events = tables.keyed_events(spark, folder)
     if cut is None:
-        landing.land_slice(events, run.landing, 0)
-        _await(job.start(run.events(), AVAILABLE_NOW))
+        _await(job.start(_table_stream(spark, folder), AVAILABLE_NOW))
     else:
         landing.land_slice(events.filter(F.col("seq") <= cut), run.landing, 0)
         _await(job.start(run.events(), AVAILABLE_NOW))
@@ -331,8 +322,7 @@ def zoned_daily_mean_stream(spark: SparkSession, folder: str) -> DataFrame:
 def generator_passthrough_job(spark: SparkSession, folder: str) -> DataFrame:
     """The generator job: captured generator records streamed, logged and passed through."""
     run = _Run(spark, "generator")
-    landing.land_slice(tables.generated_events(spark, folder), run.landing, 0)
-    stream = landing.read_landed(spark, run.landing, GENERATED_EVENTS)
+    stream = _table_stream(spark, folder, "generated_events")
     _await(
         pipelines.passthrough_job(
             stream,
@@ -350,8 +340,7 @@ def generator_passthrough_job(spark: SparkSession, folder: str) -> DataFrame:
 def tap_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The event stream logged at debug level and passed on unchanged."""
     run = _Run(spark, "tap-stream")
-    _land_events(spark, folder, run)
-    _await(pipelines.tap_job(run.events(), records.event_text(), run.checkpoint, run.output, AVAILABLE_NOW))
+    _await(pipelines.tap_job(_table_stream(spark, folder), records.event_text(), run.checkpoint, run.output, AVAILABLE_NOW))
     return spark.read.parquet(run.output).select(*KEYED_EVENTS.fieldNames())
 
 

@@ -61,3 +61,22 @@ def read_landed(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def read_table_stream(
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A Parquet table (one file or a folder of files) read as a file stream, without copying it.
+
+    A file stream needs a folder; a single-file table is read through its
+    parent folder with a file-name filter.
+    """
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    target = path.rstrip("/")
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + target.rsplit("/", 1)[-1]):
+        parent, name = target.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(parent)
+    return reader.option("recursiveFileLookup", "true").parquet(target)
