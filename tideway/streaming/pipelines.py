@@ -94,7 +94,7 @@ class RunningMeanJob:
         events = batch.persist()
         try:
             if self.input_line is not None:
-                logging_sink.drain(logging_sink.tap(events, self.input_line, "debug"))
+                logging_sink.log_rows(events, self.input_line, "debug")
             before = self._previous(spark, batch_id).persist()
             means = running.running_mean(
                 events, KEYS, self.order_cols, keep_cols=self.out_cols, seed=before
