@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Marker the reference's timestamp assigner uses for "no timestamp" (Long.MinValue).
+# Marker for "no timestamp" on a record (Long.MinValue).
 NO_TIMESTAMP = -9223372036854775808
 
 _UNIT_MS = {

@@ -8,8 +8,7 @@ own, so applications choose where lines go (and executors can route them to
 their own logs); :func:`write_lines` keeps lines as text files in a folder
 instead, for a durable record.
 
-Level names follow the reference's sink: error, warn, info, debug and trace,
-in any case. An unknown name warns once, on the driver, and logs at info.
+Level names are error, warn, info, debug and trace, in any case. An unknown name warns once, on the driver, and logs at info.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Synthetic key-value events like the reference's random event source.
+"""Synthetic key-value events: a random key and a small random value per record.
 
 Each record has a key of 5 to 9 characters drawn from U+0001 to U+D7FE and a
 value from 0 to 9. Fields are hashed from (seed, row id), so a replay gives
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Character range of the reference generator's random strings: U+0001 .. U+D7FE.
+# Character range of generated keys: U+0001 .. U+D7FE (no surrogates).
 FIRST_CHAR, LAST_CHAR = 0x0001, 0xD7FE
 MIN_KEY_LENGTH, MAX_KEY_LENGTH = 5, 9
 VALUE_BOUND = 10
