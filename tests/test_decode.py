@@ -139,3 +139,13 @@ def test_quarantine_keeps_failing_messages_raw(spark):
     bad = topic.quarantined(msgs).collect()
     assert len(bad) == 1 and bytes(bad[0]["payload"]) == b"{bad"
     assert topic.accepted_events(msgs).count() == 1
+
+
+@pytest.mark.parametrize("tables_name", ["sf0.001", "odd"])
+def test_quarantine_equals_brute_force(spark, tables_name):
+    folder = data(tables_name)
+    msgs = pd.read_parquet(f"{folder}/topic_messages.parquet")
+    msgs = msgs[msgs["topic"] == "device-metrics"].drop_duplicates(["part_id", "msg_offset"])
+    expected = [(int(r.part_id), int(r.msg_offset)) for r in msgs.itertuples(index=False) if decode(r.payload) is None]
+    got = [(r["part_id"], r["msg_offset"]) for r in streams.ingest_quarantine(spark, folder).collect()]
+    assert_same_rows(got, expected)

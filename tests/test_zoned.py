@@ -87,3 +87,16 @@ def test_zoned_windows_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert tuple(row) == (1774742400000, 1774742400000 + 23 * 3_600_000)
+
+
+@pytest.mark.parametrize("tables_name", ["sf0.01", "odd"])
+def test_zoned_late_rows_equal_brute_force(spark, tables_name):
+    folder = data(tables_name)
+    ev = _zoned_rows(folder)
+    progress = ev["timestamp"].cummax().shift(1)
+    late = ev[progress.notna() & (progress >= ev["window_end"])].assign(progress_ts=progress)
+    expected = [
+        (int(r.seq), int(r.timestamp), r.key_name, r.key_value, int(r.value), r.zone, int(r.window_start), int(r.window_end), int(r.progress_ts))
+        for r in late.itertuples(index=False)
+    ]
+    assert_same_rows(rows_of(batch.zoned_late_rows_dropped(spark, folder)), expected)

@@ -98,6 +98,19 @@ def zoned_daily_mean(spark: SparkSession, folder: str) -> DataFrame:
     return windows.zoned_mean(tables.keyed_events(spark, folder), 1, "day")
 
 
+def zoned_late_rows_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """Events the zoned one-day job drops as late, with the progress that closed their window.
+
+    A row is late when a row with smaller seq has a timestamp at or past its
+    zoned window's end (23, 24 or 25 hours after 00:00 UTC, by the row's zone).
+    """
+    zoned = windows.assign_zoned(tables.keyed_events(spark, folder), 1, "day")
+    flagged = lateness.flag_late_scan(zoned)
+    return flagged.filter(F.col("is_late")).select(
+        "seq", "timestamp", "key_name", "key_value", "value", "zone", "window_start", "window_end", "progress_ts"
+    )
+
+
 def late_drop_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Events whose 20 s window had not closed when they arrived."""
     return lateness.kept_rows(tables.keyed_events(spark, folder), WINDOW_MS)

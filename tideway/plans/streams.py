@@ -355,6 +355,14 @@ def ingest_messages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@_replay("topic_messages")
+def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The ingest job's quarantine: distinct event-topic messages that do not decode, raw, with the reason."""
+    run = _Run(spark, "ingest-quarantine")
+    _ingest_two_runs(spark, folder, run, f"{run.root}/events")
+    return pipelines.quarantined(spark, f"{run.root}/quarantine")
+
+
 def _ingest_two_runs(spark: SparkSession, folder: str, run: _Run, events_path: str) -> None:
     messages = tables.topic_messages(spark, folder)
     cut = messages.agg(F.percentile_approx("broker_time", 0.5, 10_000)).first()[0]

@@ -285,6 +285,14 @@ def ingested(spark: SparkSession, events: str) -> DataFrame:
     return versioned.read_batches(spark, events, INGESTED_SCHEMA).drop(versioned.BATCH_ID)
 
 
+QUARANTINE_SCHEMA = T.StructType([*TOPIC_MESSAGES.fields, T.StructField("decode_error", T.StringType())])
+
+
+def quarantined(spark: SparkSession, quarantine: str) -> DataFrame:
+    """All messages an ingest job has quarantined, raw, with the reason."""
+    return versioned.read_batches(spark, quarantine, QUARANTINE_SCHEMA).drop(versioned.BATCH_ID)
+
+
 # Upsert of per-key running state ----------------------------------------------------------
 
 RUNNING_STATE = "running_state"
