@@ -57,9 +57,8 @@ def assign_zoned(
     if not time.is_day_unit(unit):
         return started.withColumn("window_end", time.zoned_window_end("window_start", zone_col, length, unit))
     # The end depends only on (start, zone): compute it once per distinct pair and look it up.
-    pairs = started.select("window_start", zone_col).distinct().persist()
+    pairs = started.select("window_start", zone_col).distinct()
     if pairs.count() > MAX_ZONED_PAIRS:
-        pairs.unpersist()
         return started.withColumn("window_end", time.zoned_window_end("window_start", zone_col, length, unit))
     ends = pairs.withColumn("window_end", time.zoned_window_end("window_start", zone_col, length, unit))
     # At most MAX_ZONED_PAIRS rows (checked above): broadcast, so the rows are not shuffled.
