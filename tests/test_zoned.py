@@ -100,3 +100,17 @@ def test_zoned_late_rows_equal_brute_force(spark, tables_name):
         for r in late.itertuples(index=False)
     ]
     assert_same_rows(rows_of(batch.zoned_late_rows_dropped(spark, folder)), expected)
+
+
+@pytest.mark.parametrize("tables_name", ["sf0.001", "odd"])
+def test_zoned_open_windows_equal_brute_force(spark, tables_name):
+    folder = data(tables_name)
+    ev = _zoned_rows(folder)
+    progress = ev["timestamp"].cummax().shift(1)
+    kept = ev[progress.isna() | (progress < ev["window_end"])]
+    still_open = kept[kept["window_end"] > ev["timestamp"].max()]
+    agg = still_open.groupby(["key_name", "key_value", "window_start", "window_end"]).agg(
+        timestamp=("timestamp", "max"), sum=("value", "sum"), count=("value", "size")
+    )
+    expected = [(k[0], k[1], int(k[2]), int(k[3]), int(t), int(s), int(c), float(s) / c) for k, t, s, c in agg.itertuples()]
+    assert_same_rows(rows_of(streams.open_windows_zoned(spark, folder)), expected)

@@ -318,6 +318,15 @@ def zoned_daily_mean_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@_replay("keyed_events")
+def open_windows_zoned(spark: SparkSession, folder: str) -> DataFrame:
+    """The zoned one-day job's open windows after all events: mean so far and highest event time."""
+    run = _windowed_job_runs(spark, folder, "zoned-open", assign=windowed.zoned(1, "day"))
+    return windowed.open_windows(spark, run.checkpoint).select(
+        "key_name", "key_value", "window_start", "window_end", "timestamp", "sum", "count", "mean_value"
+    )
+
+
 @_replay("generated_events")
 def generator_passthrough_job(spark: SparkSession, folder: str) -> DataFrame:
     """The generator job: captured generator records streamed, logged and passed through."""
