@@ -91,3 +91,26 @@ def test_late_flags_equal_sequential_rule(spark, rows, size, parts, carried):
         assert by_lookup[i * 7 + 3] == expected
         assert by_scan[i * 7 + 3] == expected
         best = ts if best is None else max(best, ts)
+
+
+@SETTINGS
+@given(
+    rows=st.lists(EVENT, min_size=1, max_size=60),
+    size=st.sampled_from([1000, 20000]),
+    per_range=st.integers(1, 5),
+    carried=st.one_of(st.none(), st.integers(0, 200_000)),
+)
+def test_late_flags_with_many_ranges_and_no_broadcast(spark, rows, size, per_range, carried):
+    from tideway.operators import lateness, windows
+
+    saved = (lateness.CELLS_PER_RANGE, lateness.MAX_BROADCAST_ENDS)
+    lateness.CELLS_PER_RANGE, lateness.MAX_BROADCAST_ENDS = per_range, 0
+    try:
+        df = windows.assign_tumbling(_frame(spark, rows, 3), size)
+        got = {r["seq"]: r["is_late"] for r in lateness.flag_late(df, "seq", initial=carried, grid_ms=size).collect()}
+    finally:
+        lateness.CELLS_PER_RANGE, lateness.MAX_BROADCAST_ENDS = saved
+    best = carried
+    for i, (_, _, ts) in enumerate(rows):
+        assert got[i * 7 + 3] == (best is not None and best >= ts - ts % size + size)
+        best = ts if best is None else max(best, ts)
