@@ -2,9 +2,12 @@
 
 Every job writes through a checkpoint, so a restart on the same checkpoint
 resumes after the last committed micro-batch: file and Kafka sources replay
-from their committed offsets, keyed state is restored from the state store,
-and file sinks commit each batch exactly once. ``trigger`` defaults to a
-micro-batch every 5 seconds; finite replays pass ``{"availableNow": True}``.
+from their committed offsets. Keyed processors restore their state from
+Spark's state store; ``foreachBatch`` jobs (running mean, ingest, upsert)
+read the state version of the previous batch kept beside the checkpoint and
+write their outputs per batch with overwrite, so a re-run batch changes
+nothing. ``trigger`` defaults to a micro-batch every 5 seconds; finite
+replays pass ``{"availableNow": True}``.
 """
 
 from __future__ import annotations
