@@ -107,3 +107,22 @@ def test_log_rows_runs_on_executors(spark, tmp_path):
     logging_sink.log_rows(df, records.event_text(), "error", enabled=True)
     logging_sink.write_lines(df, records.event_text(), str(tmp_path / "lines"))
     assert [r[0] for r in spark.read.text(str(tmp_path / "lines")).collect()] == ["GenericKeyValue(1000,KeyValue(a,x),10)"]
+
+
+def test_folder_table_streams_in_place(spark, tmp_path):
+    # A table written as a folder of part files, as on a cluster.
+    rows = [(i, 1000 * i, "a", "x", i, "UTC", 0) for i in range(1, 41)]
+    table = str(tmp_path / "keyed_events.parquet")
+    spark.createDataFrame(rows, KEYED_EVENTS).repartition(4).write.parquet(table)
+    stream = landing.read_table_stream(spark, table, KEYED_EVENTS)
+    q = pipelines.tap_job(stream, records.event_text(), str(tmp_path / "ck"), str(tmp_path / "out"), {"availableNow": True})
+    q.awaitTermination()
+    assert sorted(r["seq"] for r in spark.read.parquet(str(tmp_path / "out")).collect()) == list(range(1, 41))
+
+
+def test_slices_follow_arrival_order(spark, tmp_path):
+    rows = [(i, 0, "a", "x", i, "UTC", 0) for i in range(1, 101)]
+    paths = landing.land_in_order(spark.createDataFrame(rows, KEYED_EVENTS), str(tmp_path / "land"), "seq", 4)
+    slices = [sorted(r["seq"] for r in spark.read.parquet(p).collect()) for p in paths]
+    assert sum(len(s) for s in slices) == 100
+    assert all(max(a) < min(b) for a, b in zip(slices, slices[1:]) if a and b)
