@@ -11,7 +11,6 @@ from tideway import session
 from tideway.sources.tables import table_path
 
 # Words are runs of anything but the six ASCII white-space characters.
-WHITE_SPACE = " \t\n\x0b\f\r"
 GAP = r"[\x20\x09-\x0D]+"
 
 
@@ -33,8 +32,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 def words(text: Column) -> Column:
     """The words of ``text`` in order; null and blank texts have none."""
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, GAP))
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")
 
 
 def word_count(text: Column) -> Column:

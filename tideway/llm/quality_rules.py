@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tideway.llm.common import GAP, saved, words
 
 WINDOW = 8
-PLAIN_WORD = r"^[\p{L}\p{M}]+(['’-][\p{L}\p{M}]+)?[.,;:!?]?$"
 VOTES = (-1, 0, 1)
 
 
@@ -26,34 +25,32 @@ def text_measures(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text"
     n_words and word_chars (code points in words); n_symbols (characters of
     ``#*$%&|<>``); n_lines (with a word) and n_dup_lines (equal to an earlier
     one); n_repeat_words (words inside 8-word windows that the text has more
-    than once); n_letters, n_capitals, n_distinct_words and n_plain_words (letters
-    with at most a hyphen, an apostrophe and one closing punctuation mark). A null text counts
+    than once); n_letters, n_capitals, n_distinct_words and n_marks (characters other
+    than letters, digits, white space and common punctuation). A null text counts
     as empty and has 0 everywhere.
     """
     body = F.coalesce(docs[text], F.lit(""))
-    only = lambda c, chars: F.char_length(F.regexp_replace(c, f"[^{chars}]+", "")).cast("long")
+    left = lambda pattern: F.char_length(F.regexp_replace("body", pattern, "")).cast("long")
+    # A hash of each pair of values ``step`` apart; from words to windows of 2, 4 and 8.
+    joined = lambda c, step: F.zip_with(c, F.slice(c, step + 1, F.size(c)), lambda a, b: F.xxhash64(a, b))
     staged = (
         docs.select(docs[doc_id].alias("doc_id"), body.alias("body"), words(docs[text]).alias("w"))
         .select(
             "doc_id",
             F.size("w").cast("long").alias("n_words"),
             F.size(F.array_distinct("w")).cast("long").alias("n_distinct_words"),
-            F.size(F.filter("w", lambda w: w.rlike(PLAIN_WORD))).cast("long").alias("n_plain_words"),
-            F.char_length(F.regexp_replace("body", GAP, "")).cast("long").alias("word_chars"),
-            only(F.col("body"), r"#*$%&|<>").alias("n_symbols"),
-            only(F.col("body"), r"\p{L}").alias("n_letters"),
-            only(F.col("body"), r"\p{Lu}").alias("n_capitals"),
+            (F.char_length("body") - left(r"[^\x20\x09-\x0D]+")).alias("word_chars"),
+            left(r"[^#*$%&|<>]+").alias("n_symbols"),
+            left(r"[^\p{L}]+").alias("n_letters"),
+            left(r"[^\p{Lu}]+").alias("n_capitals"),
+            left(r"[\p{L}\p{M}\p{N}\s.,;:?'’\"()@/+-]+").alias("n_marks"),
             F.filter(F.split("body", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
             F.transform("w", lambda w: F.xxhash64(w)).alias("h"),
         )
-        .withColumn("last", F.size("h") - WINDOW)
-        .withColumn(
-            "windows",
-            F.when(
-                F.col("last") >= 0,
-                F.transform(F.sequence(F.lit(0), F.col("last")), lambda i: F.xxhash64(*(F.get("h", i + k) for k in range(WINDOW)))),
-            ).otherwise(F.array().cast("array<bigint>")),
-        )
+        .withColumn("h", joined("h", 1))
+        .withColumn("h", joined("h", 2))
+        .withColumn("h", joined("h", 4))
+        .withColumn("windows", F.slice("h", 1, F.greatest(F.lit(0), F.size("h") - WINDOW + 1)))
         # Only a text that has a window twice needs its windows sorted.
         .withColumn(
             "sorted",
@@ -75,7 +72,7 @@ def text_measures(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text"
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.aggregate(fresh, F.lit(0).cast("long"), lambda a, x: a + x).alias("n_repeat_words"),
-        "n_letters", "n_capitals", "n_distinct_words", "n_plain_words",
+        "n_letters", "n_capitals", "n_distinct_words", "n_marks",
     )
 
 
@@ -91,7 +88,7 @@ def default_rules() -> dict[str, Column]:
         "repeats": vote(part("n_repeat_words", "n_words") > 0.2, part("n_repeat_words", "n_words") < 0.05),
         "lines": vote(part("n_dup_lines", "n_lines") > 0.3, part("n_dup_lines", "n_lines") < 0.05),
         "variety": vote(part("n_distinct_words", "n_words") < 0.1, part("n_distinct_words", "n_words") > 0.3),
-        "plain_words": vote(part("n_plain_words", "n_words") < 0.6, part("n_plain_words", "n_words") > 0.85),
+        "marks": vote(part("n_marks", "word_chars") > 0.1, part("n_marks", "word_chars") < 0.05),
         "letters": vote(part("n_letters", "word_chars") < 0.7, part("n_letters", "word_chars") > 0.85),
     }
 
