@@ -185,17 +185,21 @@ def inputs(sums: np.ndarray) -> np.ndarray:
 
 
 def fit_weights(sums: np.ndarray, labels: np.ndarray, steps: int = 30) -> np.ndarray:
-    """Logistic regression by Newton's method. Quoted matches never raise a score."""
-    x = inputs(sums)
-    x[:, 2] *= -1
-    w = np.zeros(x.shape[1])
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-x @ w))
-        slope = x.T @ (p - labels) + 0.1 * w
-        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w)), slope)
-    w[2] = -max(0.0, w[2])
-    w[[0, 1, 3]] = np.maximum(0, w[[0, 1, 3]])
-    return w
+    """Logistic regression by Newton's method, in which no match may lower a score.
+
+    An input that would do so is left out and the others are fitted again.
+    """
+    x, used = inputs(sums), [0, 1, 2, 3, 4]
+    while True:
+        part, w = x[:, used], np.zeros(len(used))
+        for _ in range(steps):
+            p = 1 / (1 + np.exp(-part @ w))
+            curve = (part * (p * (1 - p))[:, None]).T @ part + 0.1 * np.eye(len(w))
+            w -= np.linalg.solve(curve, part.T @ (p - labels) + 0.1 * w)
+        wrong = [k for k, v in zip(used, w) if v < 0 and k < 4]
+        if not wrong:
+            return np.bincount(used, w, x.shape[1])
+        used = [k for k in used if k not in wrong]
 
 
 @dataclass
@@ -210,18 +214,23 @@ class ToxicityModel:
 def learn_terms(labelled: DataFrame, *, most_terms: int = 300) -> list[tuple[bytes, float]]:
     """Terms of ``labelled`` (text, toxic) that mark toxic texts, with their weights.
 
-    A term's weight is the log of how many times likelier a toxic text has it,
-    less three standard errors, so that a term seen by chance does not count.
+    A term counts once for every different word that it follows, so that many
+    copies of one text do not make its words look common. Its weight is the log
+    of how many times as often it is found in toxic texts, less three standard
+    errors, so that a term seen by chance does not count.
     """
-    bare = F.regexp_replace("word", r"^\p{Punct}+|\p{Punct}+$", "")
+    bare = lambda word: F.regexp_replace(word, r"^\p{Punct}+|\p{Punct}+$", "")
     totals = labelled.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     toxic, clean = (int(x or 0) for x in totals)
     share = lambda n, of: (F.col(n) + 0.5) / (of + 1)
     weight = F.log(share("bad", toxic) / share("good", clean)) - 3 * F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("good") + 0.5))
+    pairs = F.transform("w", lambda w, k: F.struct(w.alias("word"), F.coalesce(F.get("w", k - 1), F.lit("")).alias("before")))
     rows = (
-        labelled.select("toxic", F.explode(F.array_distinct(words(lower_ascii(F.col("text"))))).alias("word"))
-        .select("toxic", bare.alias("term"))
+        labelled.select("toxic", words(lower_ascii(F.col("text"))).alias("w"))
+        .select("toxic", F.explode(pairs).alias("pair"))
+        .select("toxic", bare("pair.word").alias("term"), "pair.before")
         .filter(F.char_length("term") > 2)
+        .distinct()
         .groupBy("term")
         .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
         .filter("bad >= 3")
