@@ -45,6 +45,10 @@ CASES = [
     ('{"timestamp": 1000, "key": {"key": "a", "value": "x"}, "value": " 7"}', False),
     ('{"timestamp": 9223372036854775808, "key": {"key": "a", "value": "x"}, "value": 1}', False),
     ('[{"timestamp": 1000, "key": {"key": "a", "value": "x"}, "value": 10}]', False),
+    ('{"timestamp": 1000, "key": {"key": "a", "value": "x"}, "value": 10}]][[{}', False),
+    ('{"timestamp": 1000, "key": {"key": "a", "value": "x"}, "value": 10}} {', False),
+    ('{"timestamp": 1000, "key": {"key": "a", "value": "x"}, "value": 10}, "b": {}', False),
+    ('{"timestamp": 1000, "key": {"key": "a", "value": "x"}, "value": 7.0000000000000000001}', False),
 ]
 
 

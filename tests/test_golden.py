@@ -131,14 +131,14 @@ def test_log_levels(spark, caplog):
     with caplog.at_level("WARNING", logger="tideway"):
         out = logging_sink.log_lines(df, records.event_text(), "loud").collect()
     assert {r["level"] for r in out} == {"info"}
-    assert [r.getMessage() for r in caplog.records].count("Unknown logging level: loud. Using INFO instead.") == 1
+    assert ["loud" in r.getMessage() for r in caplog.records] == [True]
     assert sorted(r["line"] for r in out) == ["GenericKeyValue(1000,KeyValue(a,x),10)", "GenericKeyValue(5000,KeyValue(b,x),5)"]
 
 
 def test_tap_keeps_event_time_downstream(spark, tmp_path):
     landing.land_slice(events(spark), str(tmp_path / "in"), 0)
     stream = landing.read_landed(spark, str(tmp_path / "in"), KEYED_EVENTS)
-    tapped = logging_sink.tap(stream, records.event_text(), "debug")
+    tapped = logging_sink.tap(stream, records.event_text(), "debug", enabled=True)
     agg = (
         tapped.withColumn("event_time", F.timestamp_millis("timestamp"))
         .withWatermark("event_time", "0 seconds")
@@ -178,3 +178,12 @@ def test_silent_source_is_released_after_idle_timeout(spark, tmp_path):
 
     assert run(10_000, "idle") == {("a", 20000, 1.0), ("b", 20000, 2.0), ("a", 40000, 3.0)}
     assert run(10**12, "never-idle") == set()
+
+    # "busy/0" is always 15 s ahead, but "quiet/0" delivers every time and is waited for.
+    batches[:] = [
+        [("busy/0", 16000, "a", "x", 1), ("quiet/0", 1000, "b", "x", 10)],
+        [("busy/0", 21000, "a", "x", 1), ("quiet/0", 6000, "b", "x", 20)],
+        [("busy/0", 36000, "a", "x", 1), ("quiet/0", 19000, "b", "x", 30)],
+        [("busy/0", 41000, "a", "x", 1), ("quiet/0", 26000, "b", "x", 1)],
+    ]
+    assert run(10_000, "slow") == {("a", 20000, 1.0), ("b", 20000, 20.0)}

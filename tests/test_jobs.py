@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+import subprocess
+import sys
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data, duck, rows_of
@@ -13,7 +17,7 @@ from tideway.operators import logging_sink
 from tideway.plans import batch
 from tideway.plans.sql import reference_sql
 from tideway.sources import generator, tables
-from tideway.sources.tables import KEYED_EVENTS
+from tideway.sources.tables import KEYED_EVENTS, TOPIC_MESSAGES
 from tideway.streaming import landing, pipelines, state_tables, windowed
 
 
@@ -126,3 +130,53 @@ def test_slices_follow_arrival_order(spark, tmp_path):
     slices = [sorted(r["seq"] for r in spark.read.parquet(p).collect()) for p in paths]
     assert sum(len(s) for s in slices) == 100
     assert all(max(a) < min(b) for a, b in zip(slices, slices[1:]) if a and b)
+
+
+def _messages(spark, offsets):
+    """Made-up topic messages, one for each offset."""
+    body = '{"timestamp": 1, "key": {"key": "a", "value": "x"}, "value": %d}'
+    rows = [("device-metrics", 0, o, dt.datetime(2026, 3, 5), None, (body % o).encode() if o % 5 else b"broken") for o in offsets]
+    return spark.createDataFrame(rows, TOPIC_MESSAGES)
+
+
+def test_ingest_keeps_messages_that_arrive_below_the_highest_offset(spark, tmp_path):
+    events, bad = str(tmp_path / "events"), str(tmp_path / "bad")
+    job = pipelines.IngestJob(str(tmp_path / "ck"), events, bad)
+    for batch, offsets in enumerate([[1, 3, 10], [2, 3, 4, 5, 10], [1, 5, 11]]):
+        for _ in range(2):
+            job.process_batch(_messages(spark, offsets), batch)
+    assert sorted(r["msg_offset"] for r in pipelines.ingested(spark, events).collect()) == [1, 2, 3, 4, 11]
+    assert sorted(r["msg_offset"] for r in pipelines.quarantined(spark, bad).collect()) == [5, 10]
+
+
+def test_jobs_stop_when_their_state_is_missing(spark, tmp_path):
+    batch = _events(spark, [(1, 0, "a", "x", 10)])
+    path = lambda name: str(tmp_path / name)
+    jobs = [
+        (pipelines.RunningMeanJob(path("a"), path("a-out")), batch),
+        (windowed.WindowedMeanJob(path("b"), path("b-out")), batch),
+        (pipelines.IngestJob(path("c"), path("c-out"), path("c-bad")), _messages(spark, [1])),
+        (pipelines.UpsertJob(path("d")), batch),
+    ]
+    for job, rows in jobs:
+        job.process_batch(rows, 0)
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            job.process_batch(rows, 2)
+
+
+def test_logged_lines_reach_the_executor_log(tmp_path):
+    # A session of its own, so that what its worker processes write can be read.
+    code = """
+from pyspark.sql import SparkSession, functions as F
+from tideway.operators import logging_sink
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+rows = spark.range(50)
+logging_sink.tap(rows, F.concat(F.lit("tapped "), "id"), "debug", enabled=True).collect()
+logging_sink.log_rows(rows, F.concat(F.lit("written "), "id"), "error")
+logging_sink.log_rows(rows, F.concat(F.lit("silent "), "id"), "debug")
+spark.stop()
+"""
+    run = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, capture_output=True, text=True, timeout=300)
+    assert run.returncode == 0, run.stderr[-2000:]
+    counts = [len(re.findall(rf"^{word} \d+$", run.stderr, re.M)) for word in ("tapped", "written", "silent")]
+    assert counts == [50, 50, 0]

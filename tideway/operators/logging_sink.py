@@ -3,10 +3,10 @@
 Lines are built with Spark SQL string functions on the JVM and written by the
 executors that hold the rows, through Python's ``logging`` in an Arrow-batched
 ``mapInArrow`` pass; nothing is gathered to the driver. Records are logged
-under the ``tideway.records`` logger. The library attaches no handler of its
-own, so applications choose where lines go (and executors can route them to
-their own logs); :func:`write_lines` keeps lines as text files in a folder
-instead, for a durable record.
+under the ``tideway.records`` logger. Its level on the driver decides which
+records are logged. In worker processes that have no handler for it, lines go
+to standard error, which Spark keeps as the executor's log;
+:func:`write_lines` keeps lines as text files in a folder instead.
 
 Level names are error, warn, info, debug and trace, in any case. An unknown name warns once, on the driver, and logs at info.
 """
@@ -14,6 +14,7 @@ Level names are error, warn, info, debug and trace, in any case. An unknown name
 from __future__ import annotations
 
 import logging
+import sys
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def resolve_level(name: str) -> str:
     level = (name or "").lower()
     if level in LEVELS:
         return level
-    _log.warning("Unknown logging level: %s. Using INFO instead.", name)
+    _log.warning("No log level is called %r; lines go to info", name)
     return "info"
 
 
@@ -41,25 +42,25 @@ def _known(name: str) -> str:
     return level if level in LEVELS else "info"
 
 
-def _logging_pass(level: str, line_col: str, to_stderr: bool):
+def _record_logger(number: int) -> logging.Logger:
+    """The record logger of a worker process, with a target and open to level ``number``."""
+    logger = logging.getLogger(RECORD_LOGGER)
+    targets = [*logger.handlers, *logging.getLogger("tideway").handlers, *logging.getLogger().handlers]
+    if all(isinstance(h, logging.NullHandler) for h in targets):
+        logger.addHandler(logging.StreamHandler(sys.stderr))
+    if not logger.isEnabledFor(number):
+        logger.setLevel(number)
+    return logger
+
+
+def _logging_pass(level: str, line_col: str):
     number = LEVELS[level]
 
     def log_batches(batches):
-        import logging as _logging
-        import sys
-
-        logger = _logging.getLogger(RECORD_LOGGER)
-        if not logger.hasHandlers():
-            if to_stderr:
-                logger.addHandler(_logging.StreamHandler(sys.stderr))
-                logger.setLevel(min(logger.getEffectiveLevel(), number))
-            else:
-                logger.addHandler(_logging.NullHandler())
-        enabled = logger.isEnabledFor(number)
+        logger = _record_logger(number)
         for batch in batches:
-            if enabled:
-                for line in batch.column(line_col).to_pylist():
-                    logger.log(number, line)
+            for line in batch.column(line_col).to_pylist():
+                logger.log(number, line)
             yield batch
 
     return log_batches
@@ -75,25 +76,23 @@ def records_enabled(level: str) -> bool:
 
 
 def log_column(
-    df: DataFrame, line_col: str, level: str, to_stderr: bool = False, enabled: bool | None = None
+    df: DataFrame, line_col: str, level: str, enabled: bool | None = None
 ) -> DataFrame:
     """Log ``line_col`` of every row at ``level`` on the executors and pass the rows on unchanged.
 
     ``enabled`` forces (True) or skips (False) the logging pass; by default it
-    follows :func:`records_enabled`. When an executor's Python process has no
-    handler for the record logger, lines are discarded unless ``to_stderr``
-    is set, which sends them to the executor's standard error log.
+    follows :func:`records_enabled`.
     """
     resolved = _known(level)
     if enabled is None:
-        enabled = to_stderr or records_enabled(resolved)
+        enabled = records_enabled(resolved)
     if not enabled:
         return df
-    return df.mapInArrow(_logging_pass(resolved, line_col, to_stderr), df.schema)
+    return df.mapInArrow(_logging_pass(resolved, line_col), df.schema)
 
 
 def tap(
-    df: DataFrame, line: Column, level: str = "debug", to_stderr: bool = False, enabled: bool | None = None
+    df: DataFrame, line: Column, level: str = "debug", enabled: bool | None = None
 ) -> DataFrame:
     """Log one line per row and pass the frame on with its columns, types and values unchanged.
 
@@ -102,37 +101,27 @@ def tap(
     """
     resolved = _known(level)
     if enabled is None:
-        enabled = to_stderr or records_enabled(resolved)
+        enabled = records_enabled(resolved)
     if not enabled:
         return df
-    tapped = log_column(df.withColumn("_tap_line", line), "_tap_line", resolved, to_stderr, True)
+    tapped = log_column(df.withColumn("_tap_line", line), "_tap_line", resolved, True)
     return tapped.drop("_tap_line")
 
 
-def _logging_drain(level: str, to_stderr: bool):
+def _logging_drain(level: str):
     number = LEVELS[level]
 
     def log_and_drop(batches):
-        import logging as _logging
-        import sys
-
-        logger = _logging.getLogger(RECORD_LOGGER)
-        if not logger.hasHandlers():
-            if to_stderr:
-                logger.addHandler(_logging.StreamHandler(sys.stderr))
-                logger.setLevel(min(logger.getEffectiveLevel(), number))
-            else:
-                logger.addHandler(_logging.NullHandler())
-        if logger.isEnabledFor(number):
-            for batch in batches:
-                for line in batch.column(0).to_pylist():
-                    logger.log(number, line)
+        logger = _record_logger(number)
+        for batch in batches:
+            for line in batch.column(0).to_pylist():
+                logger.log(number, line)
         return iter(())
 
     return log_and_drop
 
 
-def log_rows(df: DataFrame, line: Column, level: str, to_stderr: bool = False, enabled: bool | None = None) -> None:
+def log_rows(df: DataFrame, line: Column, level: str, enabled: bool | None = None) -> None:
     """Log one line per row of ``df`` at ``level`` on the executors (an action; no rows come back).
 
     Only the line text is sent to Python, one way. Use it on data that is
@@ -140,11 +129,11 @@ def log_rows(df: DataFrame, line: Column, level: str, to_stderr: bool = False, e
     """
     resolved = _known(level)
     if enabled is None:
-        enabled = to_stderr or records_enabled(resolved)
+        enabled = records_enabled(resolved)
     if not enabled:
         return
     lines = df.select(line.alias("_line"))
-    lines.mapInArrow(_logging_drain(resolved, to_stderr), lines.schema).write.format("noop").mode(
+    lines.mapInArrow(_logging_drain(resolved), lines.schema).write.format("noop").mode(
         "overwrite"
     ).save()
 
@@ -154,13 +143,12 @@ def log_lines(
     line: Column,
     level: str = "error",
     keep_cols: tuple[str, ...] = ("seq",),
-    to_stderr: bool = False,
     enabled: bool | None = True,
 ) -> DataFrame:
     """The logging sink as a table: ``keep_cols``, ``level`` and ``line`` per row, each line logged."""
     resolved = resolve_level(level)
     lines = df.select(*keep_cols, F.lit(resolved).alias("level"), line.alias("line"))
-    return log_column(lines, "line", resolved, to_stderr, enabled)
+    return log_column(lines, "line", resolved, enabled)
 
 
 def write_lines(df: DataFrame, line: Column, path: str) -> None:

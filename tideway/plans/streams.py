@@ -35,7 +35,7 @@ class _Run:
     """Folders of one replay: landing zone, checkpoint and outputs."""
 
     def __init__(self, spark: SparkSession, name: str):
-        self.spark = spark
+        self.spark = session.configure(spark)
         self.root = session.new_run_dir(spark, name)
         self.landing = f"{self.root}/landing"
         self.checkpoint = f"{self.root}/checkpoint"
@@ -145,7 +145,8 @@ def state_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     is read from the checkpoint and changed by a user transform: keys absent
     from it but present in snapshot 472 of the exported state are added with
     their exported totals (an operator backfilling keys). A new job then
-    starts from the rewritten state on a new checkpoint and consumes the rest.
+    starts from the rewritten state, written as a snapshot table, on a new
+    checkpoint and consumes the rest.
     Output: the second job's rows and the final state of its checkpoint.
     """
     first = _Run(spark, "rewrite-first")
@@ -159,8 +160,10 @@ def state_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     backfill = snapshot.select("key_name", "key_value", "sum", "count").join(
         state.select("key_name", "key_value"), ["key_name", "key_value"], "left_anti"
     )
-    rewritten = state.unionByName(backfill)
     second = _Run(spark, "rewrite-second")
+    snapshot_path = f"{second.root}/snapshot"
+    state.unionByName(backfill).write.parquet(snapshot_path)
+    rewritten = spark.read.parquet(snapshot_path)
     landing.land_slice(events.filter(F.col("seq") > cut), second.landing, 0)
     _run_running(second, _running_job(second, rewritten))
     return _running_output(spark, second)

@@ -8,6 +8,8 @@ library never picks a machine-local folder on its own.
 from __future__ import annotations
 
 import math
+import re
+import tempfile
 import uuid
 from contextlib import contextmanager
 
@@ -38,12 +40,17 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is absent: a job that must survive lost executors
-    needs a folder that every node can reach, and only the deployment knows it.
+    Without the setting, a local session, where everything runs in one process,
+    gets a new temporary folder. On a cluster that raises: a job that must
+    survive lost executors needs a folder that every node can reach, and only
+    the deployment knows it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="tideway-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all nodes"
@@ -63,12 +70,10 @@ ROWS_PER_STATE_PARTITION = 2_000_000
 def state_partitions(spark: SparkSession, rows: int) -> int:
     """Shuffle (and state) partitions for a stream over about ``rows`` rows per micro-batch.
 
-    Never more than the session's ``spark.sql.shuffle.partitions`` and never
-    fewer than the cluster's default parallelism.
+    They grow with the rows and are never fewer than the cluster's default
+    parallelism.
     """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_STATE_PARTITION))
-    return max(1, min(configured, wanted))
+    return max(1, spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_STATE_PARTITION))
 
 
 @contextmanager

@@ -218,12 +218,13 @@ class IngestJob:
     """Decode the event topic into an events table and a quarantine table.
 
     Per micro-batch: keep the event topic, keep one copy per (partition,
-    offset), and drop messages at or below their partition's high-water mark
-    from earlier batches (offsets grow with arrival within a partition, so
-    those are redeliveries). Passing messages go to ``events``, failing ones,
-    raw and with the reason, to ``quarantine``; both are written per batch
-    with overwrite, and the high-water marks are versioned beside the
-    checkpoint, so a re-run batch changes nothing.
+    offset), and drop the copies of messages that earlier batches wrote. A
+    message above its partition's high-water mark cannot be one; only those at
+    or below it are looked up among the (partition, offset) pairs written so
+    far. Passing messages go to ``events``, failing ones, raw and with the
+    reason, to ``quarantine``; both are written per batch with overwrite, and
+    the high-water marks are versioned beside the checkpoint, so a re-run batch
+    changes nothing.
     """
 
     def __init__(self, checkpoint: str, events: str, quarantine: str, topic_name: str = topic.EVENT_TOPIC):
@@ -233,17 +234,26 @@ class IngestJob:
         self.topic_name = topic_name
         self.root = f"{checkpoint.rstrip('/')}/ingest_state"
 
+    def _written_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """(part_id, msg_offset) of every message that batches before ``batch_id`` wrote."""
+        pairs = [
+            versioned.read_batches(spark, folder, schema).filter(F.col(versioned.BATCH_ID) < batch_id).select("part_id", "msg_offset")
+            for folder, schema in ((self.events, INGESTED_SCHEMA), (self.quarantine, QUARANTINE_SCHEMA))
+        ]
+        return pairs[0].unionByName(pairs[1])
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         marks = versioned.read_version(spark, self.root, HIGH_WATER, batch_id - 1, HIGH_WATER_SCHEMA)
         distinct = topic.distinct_messages(topic.on_topic(batch, self.topic_name))
         n_marks = marks.count()
         marks_side = F.broadcast(marks) if n_marks <= BROADCAST_PARTITIONS else marks
-        fresh = (
-            distinct.join(marks_side, "part_id", "left")
-            .filter(F.col("max_offset").isNull() | (F.col("msg_offset") > F.col("max_offset")))
-            .drop("max_offset")
-        )
+        marked = distinct.join(marks_side, "part_id", "left")
+        above = F.col("max_offset").isNull() | (F.col("msg_offset") > F.col("max_offset"))
+        fresh, below = marked.filter(above), marked.filter(~above)
+        if n_marks and not below.isEmpty():
+            fresh = fresh.unionByName(below.join(self._written_before(spark, batch_id), ["part_id", "msg_offset"], "left_anti"))
+        fresh = fresh.drop("max_offset")
         decoded = topic.with_decoded(fresh).persist()
         try:
             decoded.filter(F.col("decode_ok")).select(

@@ -45,13 +45,14 @@ def write_version(df: DataFrame, root: str, name: str, batch_id: int) -> None:
 def read_version(
     spark: SparkSession, root: str, name: str, batch_id: int | None, schema: T.StructType
 ) -> DataFrame:
-    """Version ``batch_id`` of table ``name``; an empty frame when there is none."""
+    """Version ``batch_id`` of table ``name``; an empty frame before the first batch.
+
+    Every batch writes its version, so one that is missing was lost. Reading it
+    fails: a job that went on from empty state would give wrong results.
+    """
     if batch_id is None or batch_id < 0:
         return spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(version_path(root, name, batch_id))
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(root, name, batch_id))
 
 
 def read_all(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
