@@ -63,17 +63,30 @@ def _tree(slope: np.ndarray, curve: np.ndarray, depth: int) -> np.ndarray:
 
 
 def _pair_tree(slope: np.ndarray, curve: np.ndarray) -> tuple[float, np.ndarray]:
-    """A cut on one feature and then one on the other in each half: gain and values."""
+    """The best cut on one feature with a cut on the other in each half: gain and values.
+
+    All first cuts are tried together with their best second cuts, since a pair
+    may tell nothing until both are made.
+    """
+
+    def halved(g: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        left, weight = g.cumsum(axis=1)[:, :-1], h.cumsum(axis=1)[:, :-1]
+        right, rest = g.sum(axis=1, keepdims=True) - left, h.sum(axis=1, keepdims=True) - weight
+        gain = left**2 / (weight + 1.0) + right**2 / (rest + 1.0)
+        return gain.max(axis=1), gain.argmax(axis=1) + 1
+
     best = (0.0, np.zeros_like(slope))
     for turn in (False, True):
         g, h = (slope.T, curve.T) if turn else (slope, curve)
-        _, at = _split(g.sum(axis=1), h.sum(axis=1))
-        values, gain = np.zeros_like(g), -(g.sum() ** 2) / (h.sum() + 1.0)
-        for rows in (slice(0, at), slice(at, None)):
-            leaf = _tree(g[rows].sum(axis=0), h[rows].sum(axis=0), 1)
-            gain -= float((leaf * g[rows].sum(axis=0)).sum())
-            values[rows] = leaf
+        upper, weight = g.cumsum(axis=0)[:-1], h.cumsum(axis=0)[:-1]
+        (above, cut_above), (below, cut_below) = halved(upper, weight), halved(g.sum(axis=0) - upper, h.sum(axis=0) - weight)
+        at = int((above + below).argmax())
+        gain = float(above[at] + below[at] - g.sum() ** 2 / (h.sum() + 1.0))
         if gain > best[0]:
+            values = np.zeros_like(g)
+            for rows, cut in ((slice(0, at + 1), cut_above[at]), (slice(at + 1, None), cut_below[at])):
+                for columns in (slice(0, cut), slice(cut, None)):
+                    values[rows, columns] = -g[rows, columns].sum() / (h[rows, columns].sum() + 1.0)
             best = (gain, values.T if turn else values)
     return best
 

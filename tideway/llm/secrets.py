@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from tideway.llm.common import saved, words
 
 CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
-# A candidate has a digit or changes from small to capital letters twice.
-KEY_LIKE = r"[0-9]|[a-z][A-Z].*[a-z][A-Z]"
+# Fixed beginnings of keys that large services issue.
+ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}|^xox[abprs]-|^[sr]k_live_|^AIza[A-Za-z0-9_-]{35}$"
+# A candidate has a digit, changes from small to capital letters twice, or is issued by a service.
+KEY_LIKE = rf"[0-9]|[a-z][A-Z].*[a-z][A-Z]|{ISSUED}"
 COMMON_WORDS = (
     "example", "sample", "test", "dummy", "placeholder", "change", "your", "user", "name", "index", "image",
     "http", "https", "www", "html", "page", "file", "path", "data", "value", "default", "config", "public",
@@ -27,8 +29,6 @@ COMMON_WORDS = (
 SECRET_WORDS = r"pass|pwd|secret|token|credential|auth|api.?key|private|access.?key"
 HASH_WORDS = r"commit|sha|md5|digest|checksum|hash|uuid|guid|build|card|phone|order|isbn"
 TEST_PATHS = r"test|example|sample|fixture|mock|doc"
-# Fixed beginnings of keys that large services issue.
-ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}|^xox[abprs]-|^[sr]k_live_|^AIza[A-Za-z0-9_-]{35}$"
 
 
 def candidates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", path: Column | None = None) -> DataFrame:
