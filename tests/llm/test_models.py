@@ -71,13 +71,13 @@ def test_toxicity(spark):
         texts.append((i, " ".join(words)))
         labels.append((i, int(i % 4 == 0)))
     docs = table(spark, texts)
-    labelled = docs.join(spark.createDataFrame(labels, "doc_id long, toxic int"), "doc_id")
-    model = toxicity.fit(labelled.filter("doc_id < 350"))
+    marks = spark.createDataFrame(labels, "doc_id long, toxic int")
+    model = toxicity.fit(docs, marks.filter("doc_id < 350"))
     scores = {r["doc_id"]: r["score"] for r in toxicity.scored(docs, model).collect()}
     assert all((scores[i] >= 0.5) == bool(t) for i, t in labels if i >= 350)
     odd = toxicity.scored(table(spark, ODD + [(9, "blokhead numbskul blockhead, you nitwitt dimwit")]), model).collect()
     assert {r["doc_id"] for r in odd if r["score"] >= 0.5} == {9} and len(odd) == len(ODD) + 1
-    assert toxicity.fit(labelled.filter("toxic = 0")) is None
+    assert toxicity.fit(docs, marks.filter("toxic = 0")) is None
 
 
 def measures_of(text):

@@ -32,8 +32,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels."""
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
     kept_out = held_out(F.col("doc_id"), 5, 0)
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").filter(~kept_out)
-    return toxicity.scored(docs, toxicity.fit(labelled)).select(
+    return toxicity.scored(docs, toxicity.fit(docs, labels.filter(~kept_out))).select(
         "doc_id", kept_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 

@@ -256,18 +256,23 @@ def _blocks(texts: pa.Array) -> Iterator[list[bytes]]:
         yield block
 
 
-def fit(labelled: DataFrame, *, most_texts: int = 8000, text: str = "text", toxic: str = "toxic") -> ToxicityModel | None:
+def fit(
+    docs: DataFrame, labels: DataFrame, *, most_texts: int = 8000, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic"
+) -> ToxicityModel | None:
     """A model learned from about ``most_texts`` texts of each label, chosen by hash.
 
-    Rows without text or label are passed over. Without both labels, or any
-    term that tells them apart, there is no model.
+    The choice falls on rows of ``labels``, so that only the chosen texts leave
+    their place. Rows without text or label are passed over. Without both
+    labels, or any term that tells them apart, there is no model.
     """
-    rows = labelled.select(labelled[text].alias("text"), labelled[toxic].cast("int").alias("toxic")).dropna()
-    counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    marked = labels.select(labels[doc_id].alias("id"), labels[toxic].cast("int").alias("toxic")).dropna()
+    counts = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return None
     share = F.when(F.col("toxic") == 1, most_texts / counts[1]).otherwise(most_texts / counts[0])
-    sample = saved(rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)), "toxicity-sample")
+    chosen = marked.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20))
+    texts = docs.select(docs[doc_id].alias("id"), docs[text].alias("text")).dropna()
+    sample = saved(texts.join(F.broadcast(chosen), "id").select("text", "toxic"), "toxicity-sample")
     terms = learn_terms(sample)
     if not terms:
         return None
