@@ -18,7 +18,8 @@ from tideway.plans import batch
 from tideway.plans.sql import reference_sql
 from tideway.sources import generator, tables
 from tideway.sources.tables import KEYED_EVENTS, TOPIC_MESSAGES
-from tideway.streaming import landing, pipelines, state_tables, windowed
+from tideway.streaming import corrections, landing, pipelines, state_tables, totals, windowed
+from tideway.streaming.totals import RunningTotals
 
 
 def test_generated_records(spark):
@@ -106,6 +107,51 @@ def test_running_mean_batch_replay_changes_nothing(spark, tmp_path):
     assert [tuple(r) for r in job.state(spark, 0).collect()] == [("a", "x", 30, 2)]
 
 
+def test_totals_save_only_changed_keys_and_read_back_at_any_batch(spark, tmp_path):
+    saved = RunningTotals(str(tmp_path / "totals"), merge_every=3)
+    initial = spark.createDataFrame([("z", "", 7, 1), ("a", "x", 100, 4)], totals.SCHEMA)
+    state = {("z", ""): (7, 1), ("a", "x"): (100, 4)}
+    history = []
+    for batch in range(8):
+        key = ("a", "x") if batch % 2 else ("b", str(batch))
+        events = _events(spark, [(batch, 0, *key, 5)])
+        for _ in range(2):
+            saved.add(saved.before(spark, batch, initial), events, batch)
+        before = state.get(key, (0, 0))
+        state = {**state, key: (before[0] + 5, before[1] + 1)}
+        history.append(state)
+    for batch, expected in enumerate(history):
+        assert {(r[0], r[1]): (r[2], r[3]) for r in saved.as_of(spark, batch).collect()} == expected
+    assert rows_of(saved.as_of(spark)) == rows_of(saved.as_of(spark, 7))
+    assert saved.changes(spark).count() == 8
+
+
+def test_rolling_back_withdraws_later_output(spark, tmp_path):
+    job = pipelines.RunningMeanJob(str(tmp_path / "ck"), str(tmp_path / "out"))
+    for batch in range(4):
+        job.process_batch(_events(spark, [(batch, 0, "a", "x", 10 * batch)]), batch)
+    again = job.rolled_back(spark, 1, str(tmp_path / "ck2"))
+    assert sorted(r["seq"] for r in job.outputs(spark).collect()) == [0, 1]
+    again.process_batch(_events(spark, [(9, 0, "a", "x", 80)]), 0)
+    assert sorted((r["seq"], r["mean_value"]) for r in job.outputs(spark).collect()) == [(0, 0.0), (1, 5.0), (9, 30.0)]
+
+
+def test_corrected_table_has_the_means_of_all_rows(spark, tmp_path):
+    path = lambda name: str(tmp_path / name)
+    day = 86_400_000
+    job = windowed.WindowedMeanJob(path("ck"), path("out"), late_output=path("late"))
+    # The second batch is late for one window that was emitted and for one that never was.
+    job.process_batch(_events(spark, [(1, 0, "a", "x", 10), (2, day, "a", "x", 30), (3, 3 * day, "b", "x", 1)]), 0)
+    job.process_batch(_events(spark, [(4, 5, "a", "x", 20), (5, 2 * day, "b", "x", 7)]), 1)
+    corrections.publish(spark, path("out"), path("means"))
+    report = corrections.late_windows(spark, path("out"), path("late")).persist()
+    assert rows_of(report) == [("a", "x", 20000, 10.0, 15.0, 1, 2), ("b", "x", 2 * day + 20000, None, 7.0, 1, 1)]
+    for attempt in ("first", "second"):
+        corrections.correct(spark, path("means"), report, path(attempt))
+        means = rows_of(corrections.published(spark, path("means")))
+        assert means == [("a", "x", 20000, 15.0), ("a", "x", day + 20000, 30.0), ("b", "x", 2 * day + 20000, 7.0)]
+
+
 def test_log_rows_runs_on_executors(spark, tmp_path):
     df = _events(spark, [(1, 1000, "a", "x", 10)])
     logging_sink.log_rows(df, records.event_text(), "error", enabled=True)

@@ -43,6 +43,10 @@ STREAM_JOBS = [
     ("generator_passthrough_job", "generator_passthrough_job"),
     ("tap_stream", "tap_stream"),
     ("running_state_upsert", "running_state_upsert"),
+    ("rollback_and_replay", "rollback_and_replay"),
+    ("late_window_corrections", "late_window_corrections"),
+    ("running_state_changes", "running_state_changes"),
+    ("running_state_upsert_replay", "running_state_upsert"),
 ]
 
 

@@ -192,32 +192,31 @@ def rank_in_order(
     ).drop("_one", "_pos_sum")
 
 
-def kth_smallest(df: DataFrame, col: str, k: int):
-    """The exact ``k``-th smallest value (1-based) of ``col``.
+def values_at_ranks(df: DataFrame, col: str, ranks: Sequence[int]) -> list:
+    """The exact values of ``col`` at the given ``ranks`` (1 is the smallest value).
 
     Rows are counted per order bucket (one small row per bucket reaches the
-    driver), then only the bucket holding rank ``k`` is sorted.
+    driver), then only the buckets that hold one of the ranks are sorted.
     """
     bucketed, _ = add_order_buckets(df, col)
-    counts = sorted(
-        (r[0], r[1]) for r in bucketed.groupBy(BUCKET).agg(F.count(F.lit(1))).collect()
-    )
-    seen = 0
+    counts = sorted((r[0], r[1]) for r in bucketed.groupBy(BUCKET).agg(F.count(F.lit(1))).collect())
+    places, seen = {}, 0
     for bucket, rows in counts:
-        if seen + rows >= k:
-            rank = k - seen
-            w = Window.partitionBy(BUCKET).orderBy(col)
-            hit = (
-                bucketed.filter(F.col(BUCKET) == bucket)
-                .select(col, BUCKET)
-                .withColumn("_rank", F.row_number().over(w))
-                .filter(F.col("_rank") == rank)
-                .select(col)
-                .first()
-            )
-            return hit[0]
+        places |= {rank: (bucket, rank - seen) for rank in ranks if seen < rank <= seen + rows}
         seen += rows
-    raise ValueError(f"rank {k} is past the {seen} rows of the frame")
+    missing = set(ranks) - set(places)
+    if missing:
+        raise ValueError(f"ranks {sorted(missing)} are outside the {seen} rows of the frame")
+    wanted = [F.struct(F.lit(b).alias("bucket"), F.lit(r).alias("rank")) for b, r in set(places.values())]
+    found = (
+        bucketed.filter(F.col(BUCKET).isin({b for b, _ in places.values()}))
+        .select(col, BUCKET)
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(BUCKET).orderBy(col)))
+        .filter(F.struct(F.col(BUCKET).alias("bucket"), F.col("_rank").alias("rank")).isin(*wanted))
+        .collect()
+    )
+    values = {(r[BUCKET], r["_rank"]): r[col] for r in found}
+    return [values[places[rank]] for rank in ranks]
 
 
 def lower_median(df: DataFrame, col: str):
@@ -225,4 +224,4 @@ def lower_median(df: DataFrame, col: str):
     total = df.select(col).count()
     if total == 0:
         raise ValueError("the frame is empty")
-    return kth_smallest(df, col, (total + 1) // 2)
+    return values_at_ranks(df, col, [(total + 1) // 2])[0]

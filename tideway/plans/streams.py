@@ -12,17 +12,18 @@ from __future__ import annotations
 import functools
 
 import pandas as pd
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideway import session
 from tideway.functions import records
-from tideway.operators.ordering import BUCKET, add_order_buckets, lower_median, rank_in_order
+from tideway.operators.ordering import BUCKET, add_order_buckets, lower_median, rank_in_order, values_at_ranks
 from tideway.operators import logging_sink
 from tideway.sources import tables, topic
 from tideway.sources.tables import KEYED_EVENTS, TOPIC_MESSAGES
-from tideway.streaming import landing, pipelines, state_tables, windowed
+from tideway.streaming import corrections, landing, pipelines, state_tables, windowed
 from tideway.streaming.pipelines import INGESTED_SCHEMA
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -169,6 +170,31 @@ def state_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     return _running_output(spark, second)
 
 
+@_replay("keyed_events")
+def rollback_and_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The running-mean job taken back to the median seq, with the later events replayed without redeliveries.
+
+    The job first consumes everything, with a checkpoint at the median. What it
+    wrote since is then withdrawn and replaced. A redelivery has the timestamp,
+    key, value and partition of an event with a smaller seq.
+    """
+    run = _Run(spark, "rollback")
+    events = tables.keyed_events(spark, folder)
+    cut = lower_median(events, "seq")
+    job = _running_job(run)
+    landing.land_slice(events.filter(F.col("seq") <= cut), run.landing, 0)
+    _run_running(run, job)
+    landing.land_slice(events.filter(F.col("seq") > cut), run.landing, 1)
+    _run_running(run, job)
+    # The zone is left out: the job does not use it, and copies may differ in it.
+    firsts = events.groupBy("timestamp", "key_name", "key_value", "value", "source_part").agg(F.min("seq").alias("seq"))
+    replay = f"{run.root}/replay"
+    landing.land_slice(firsts.filter(F.col("seq") > cut), replay, 0)
+    again = job.rolled_back(spark, 0, f"{run.checkpoint}-replay")
+    _run_running(run, again, landing.read_landed(spark, replay, KEYED_EVENTS))
+    return _running_output(spark, run)
+
+
 @_replay("keyed_events")
 def list_state_reader(spark: SparkSession, folder: str) -> DataFrame:
     """Every entry of the per-key list state after all events, with its position in arrival order."""
@@ -274,6 +300,23 @@ def windowed_mean_resume(spark: SparkSession, folder: str) -> DataFrame:
     return windowed.emitted(spark, run.output).select("key_name", "key_value", "window_end", "mean_value")
 
 
+@_replay("keyed_events")
+def late_window_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows of the windowed-mean job that late events touch, with their means before and after correction.
+
+    The job's means are published as a table, which is then corrected in place.
+    """
+    run = _Run(spark, "late-corrections")
+    late, table = f"{run.root}/late", f"{run.root}/published"
+    job = windowed.WindowedMeanJob(run.checkpoint, run.output, windowed.tumbling(WINDOW_MS), late_output=late)
+    _await(job.start(_table_stream(spark, folder), AVAILABLE_NOW))
+    corrections.publish(spark, run.output, table)
+    report = f"{run.root}/report"
+    corrections.late_windows(spark, run.output, late).write.parquet(report)
+    corrections.correct(spark, table, spark.read.parquet(report), f"{run.root}/days")
+    return spark.read.parquet(report)
+
+
 @_replay("keyed_events")
 def open_window_reader(spark: SparkSession, folder: str) -> DataFrame:
     """The windowed-mean job's open windows after all events, read from its checkpoint."""
@@ -433,6 +476,65 @@ def running_state_upsert(spark: SparkSession, folder: str, snapshot: int = SNAPS
     return job.table(spark).select("key_name", "key_value", "sum", "count", "mean_value")
 
 
+@_replay("keyed_events")
+def running_state_changes(spark: SparkSession, folder: str, batches: int = 10) -> DataFrame:
+    """The keys whose running state each of ten commits changed, with their state after it.
+
+    The events come in seq order in ``batches`` parts of equal size. The job is
+    stopped after every commit and started again for the next part.
+    """
+    run = _Run(spark, "state-changes")
+    events = tables.keyed_events(spark, folder)
+    rows = events.count()
+    ends = [b * rows // batches for b in range(1, batches)]
+    # A part that ends at rank 0 is empty: it ends before the first seq.
+    values = values_at_ranks(events, "seq", [max(1, end) for end in ends])
+    cuts = [value - (end == 0) for end, value in zip(ends, values)]
+    job = pipelines.UpsertJob(run.checkpoint)
+    for part, (lower, upper) in enumerate(zip([None, *cuts], [*cuts, None])):
+        after = F.lit(True) if lower is None else F.col("seq") > lower
+        until = F.lit(True) if upper is None else F.col("seq") <= upper
+        landing.land_slice(events.filter(after & until), run.landing, part)
+        _await(job.start(run.events(), AVAILABLE_NOW))
+    batch = (F.col("batch_id") + 1).cast("int").alias("batch")
+    return job.changes(spark).select(batch, "key_name", "key_value", "sum", "count", "mean_value")
+
+
+class _Stopped(Exception):
+    """Raised to stop a job at a chosen point."""
+
+
+class _StopsBeforeCommit(pipelines.UpsertJob):
+    """An upsert job that stops once batch 1 is in its table, before Spark records the batch as done."""
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        super().process_batch(batch, batch_id)
+        if batch_id == 1:
+            raise _Stopped("stopped between a batch's write and its commit")
+
+
+@_replay("keyed_events")
+def running_state_upsert_replay(spark: SparkSession, folder: str, snapshot: int = SNAPSHOT_BATCH) -> DataFrame:
+    """The upserted running state after a stop that makes the job apply its second batch twice."""
+    run = _Run(spark, "upsert-replay")
+    events = tables.keyed_events(spark, folder)
+    rows = events.count()
+    cuts = values_at_ranks(events, "seq", [max(1, rows // 3), max(1, 2 * rows // 3)])
+    initial = tables.state_export(spark, folder).filter(F.col("snapshot_batch") == F.lit(snapshot))
+    parts = [F.col("seq") <= cuts[0], (F.col("seq") > cuts[0]) & (F.col("seq") <= cuts[1]), F.col("seq") > cuts[1]]
+    job = pipelines.UpsertJob(run.checkpoint, initial)
+    for number, part in enumerate(parts):
+        landing.land_slice(events.filter(part), run.landing, number)
+        if number == 1:
+            try:
+                _await(_StopsBeforeCommit(run.checkpoint, initial).start(run.events(), AVAILABLE_NOW))
+            except StreamingQueryException as stop:
+                if _Stopped.__name__ not in str(stop):
+                    raise
+        _await(job.start(run.events(), AVAILABLE_NOW))
+    return job.table(spark).select("key_name", "key_value", "sum", "count", "mean_value")
+
+
 SOURCE_COLUMNS = ["source", "timestamp", "key_name", "key_value", "value"]
 _SOURCE_STRUCT = T.StructType(
     [

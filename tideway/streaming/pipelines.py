@@ -24,7 +24,8 @@ from tideway.functions import records
 from tideway.operators import logging_sink, running
 from tideway.sources import topic
 from tideway.sources.tables import TOPIC_MESSAGES
-from tideway.streaming import keyed, versioned
+from tideway.streaming import keyed, totals, versioned
+from tideway.streaming.totals import RunningTotals
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 KEYS = ["key_name", "key_value"]
@@ -39,17 +40,6 @@ def _sink(df: DataFrame, checkpoint: str, output: str | None, trigger: dict | No
     return writer.outputMode("append").start()
 
 
-RUNNING_TOTALS = "running_totals"
-RUNNING_TOTALS_SCHEMA = T.StructType(
-    [
-        T.StructField("key_name", T.StringType()),
-        T.StructField("key_value", T.StringType()),
-        T.StructField("sum", T.LongType()),
-        T.StructField("count", T.LongType()),
-    ]
-)
-
-
 class RunningMeanJob:
     """The running-mean job: one output row per event with its key's mean so far.
 
@@ -57,15 +47,16 @@ class RunningMeanJob:
     ``foreachBatch``: the batch's rows are scanned per key in arrival order
     with hot keys split across order buckets
     (:func:`tideway.operators.ordering.running_totals`), starting from the
-    per-key (sum, count) state of the previous batch; then the state's next
-    version (previous totals plus the batch's) is written beside the
-    checkpoint. Version N depends only on version N-1 and batch N and is
-    written with overwrite, as are batch N's output rows, so a batch re-run
-    after a failure changes nothing. No row leaves the JVM except for logging.
+    per-key (sum, count) state of the previous batch; then the totals of the
+    keys that the batch touched are written beside the checkpoint
+    (:mod:`tideway.streaming.totals`). These and batch N's output rows are
+    written with overwrite, so a batch re-run after a failure changes nothing.
+    No row leaves the JVM except for logging.
 
     Input rows are logged at debug level, output rows at ``output_level``.
     ``seed`` (key columns, ``sum``, ``count``) gives keys starting totals on a
-    new checkpoint. State never expires.
+    new checkpoint. State never expires. Output folders are numbered from
+    ``first_output``, which :meth:`rolled_back` sets.
     """
 
     def __init__(
@@ -77,42 +68,33 @@ class RunningMeanJob:
         out_cols: Sequence[str] = ("seq", "timestamp"),
         input_line: Column | None = None,
         output_level: str = "error",
+        first_output: int = 0,
     ):
         self.checkpoint = checkpoint
         self.output = output
-        self.root = f"{checkpoint.rstrip('/')}/running_state"
+        self.totals = RunningTotals(f"{checkpoint.rstrip('/')}/running_state")
+        self.first_output = first_output
         self.seed = seed
         self.order_cols = list(order_cols)
         self.out_cols = list(out_cols)
         self.input_line = input_line
         self.output_level = output_level
 
-    def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        if batch_id == 0 and self.seed is not None:
-            return self.seed.select(*RUNNING_TOTALS_SCHEMA.fieldNames())
-        return versioned.read_version(spark, self.root, RUNNING_TOTALS, batch_id - 1, RUNNING_TOTALS_SCHEMA)
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         events = batch.persist()
         try:
             if self.input_line is not None:
                 logging_sink.log_rows(events, self.input_line, "debug")
-            before = self._previous(spark, batch_id).persist()
+            before = self.totals.before(spark, batch_id, self.seed).persist()
             means = running.running_mean(
                 events, KEYS, self.order_cols, keep_cols=self.out_cols, seed=before
             )
-            written = versioned.batch_path(self.output, batch_id)
+            written = versioned.batch_path(self.output, self.first_output + batch_id)
             means.write.mode("overwrite").parquet(written)
             line = records.event_text("timestamp", "key_name", "key_value", "mean_value")
             logging_sink.log_rows(spark.read.parquet(written), line, self.output_level)
-            totals = events.groupBy(*KEYS).agg(
-                F.sum(F.col("value").cast("long")).alias("sum"), F.count(F.lit(1)).alias("count")
-            )
-            after = before.unionByName(totals).groupBy(*KEYS).agg(
-                F.sum("sum").alias("sum"), F.sum("count").alias("count")
-            )
-            versioned.write_version(after, self.root, RUNNING_TOTALS, batch_id)
+            self.totals.add(before, events, batch_id)
             before.unpersist()
         finally:
             events.unpersist()
@@ -131,9 +113,29 @@ class RunningMeanJob:
 
     def state(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
         """Per-key ``sum`` and ``count`` as of ``batch_id`` (default: the latest batch)."""
-        if batch_id is None:
-            batch_id = versioned.latest_batch(spark, self.root, RUNNING_TOTALS, RUNNING_TOTALS_SCHEMA)
-        return versioned.read_version(spark, self.root, RUNNING_TOTALS, batch_id, RUNNING_TOTALS_SCHEMA)
+        return self.totals.as_of(spark, batch_id)
+
+    def rolled_back(self, spark: SparkSession, batch_id: int, checkpoint: str) -> RunningMeanJob:
+        """This job as it stood after ``batch_id``, to go on from there on a new ``checkpoint``.
+
+        The output of later batches is withdrawn at once: their folders are
+        overwritten with no rows, and the new job's batches then take their
+        places one by one.
+        """
+        latest = versioned.latest_batch(spark, self.totals.root, totals.CHANGED, totals.SCHEMA)
+        for later in range(batch_id + 1, latest + 1):
+            path = versioned.batch_path(self.output, self.first_output + later)
+            spark.createDataFrame([], spark.read.parquet(path).schema).write.mode("overwrite").parquet(path)
+        return RunningMeanJob(
+            checkpoint,
+            self.output,
+            self.state(spark, batch_id),
+            self.order_cols,
+            self.out_cols,
+            self.input_line,
+            self.output_level,
+            self.first_output + batch_id + 1,
+        )
 
 
 def running_mean_stateful_job(
@@ -308,43 +310,21 @@ def quarantined(spark: SparkSession, quarantine: str) -> DataFrame:
 
 # Upsert of per-key running state ----------------------------------------------------------
 
-RUNNING_STATE = "running_state"
-RUNNING_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("key_name", T.StringType()),
-        T.StructField("key_value", T.StringType()),
-        T.StructField("sum", T.LongType()),
-        T.StructField("count", T.LongType()),
-    ]
-)
-
-
 class UpsertJob:
     """Maintain a per-key (sum, count) table by upserting each micro-batch of events.
 
-    Version N of the table is version N-1 (or the ``initial`` table for the
-    first batch) merged with batch N's per-key totals; a replayed batch
-    rewrites the same version and counts nothing twice.
+    A batch writes the new totals of the keys that it touches, starting from
+    the ``initial`` table; a replayed batch writes the same rows again and
+    counts nothing twice.
     """
 
     def __init__(self, checkpoint: str, initial: DataFrame | None = None):
         self.checkpoint = checkpoint
-        self.root = f"{checkpoint.rstrip('/')}/upsert_state"
+        self.totals = RunningTotals(f"{checkpoint.rstrip('/')}/upsert_state")
         self.initial = initial
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id == 0 and self.initial is not None:
-            before = self.initial.select(*RUNNING_STATE_SCHEMA.fieldNames())
-        else:
-            before = versioned.read_version(spark, self.root, RUNNING_STATE, batch_id - 1, RUNNING_STATE_SCHEMA)
-        totals = batch.groupBy("key_name", "key_value").agg(
-            F.sum(F.col("value").cast("long")).alias("sum"), F.count(F.lit(1)).alias("count")
-        )
-        merged = before.unionByName(totals).groupBy("key_name", "key_value").agg(
-            F.sum("sum").alias("sum"), F.sum("count").alias("count")
-        )
-        versioned.write_version(merged, self.root, RUNNING_STATE, batch_id)
+        self.totals.add(self.totals.before(batch.sparkSession, batch_id, self.initial), batch, batch_id)
 
     def start(self, events: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         return (
@@ -355,10 +335,9 @@ class UpsertJob:
         )
 
     def table(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
-        """The state table as of ``batch_id`` (default: the latest version), with its mean."""
-        if batch_id is None:
-            batch_id = versioned.read_all(spark, self.root, RUNNING_STATE, RUNNING_STATE_SCHEMA).agg(
-                F.max(versioned.BATCH_ID)
-            ).first()[0]
-        state = versioned.read_version(spark, self.root, RUNNING_STATE, batch_id, RUNNING_STATE_SCHEMA)
-        return state.withColumn("mean_value", records.mean("sum", "count"))
+        """The state table as of ``batch_id`` (default: the latest batch), with its mean."""
+        return self.totals.as_of(spark, batch_id).withColumn("mean_value", records.mean("sum", "count"))
+
+    def changes(self, spark: SparkSession) -> DataFrame:
+        """Per batch, the keys that it touched with their state after it, with its mean."""
+        return self.totals.changes(spark).withColumn("mean_value", records.mean("sum", "count"))

@@ -11,6 +11,8 @@ offsets; micro-batch ids of a stateless query advance by one per batch.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,5 +63,6 @@ def read_all(spark: SparkSession, root: str, name: str, schema: T.StructType) ->
 
 
 def latest_batch(spark: SparkSession, root: str, name: str, schema: T.StructType) -> int | None:
-    """Highest version of table ``name``, or None."""
-    return read_all(spark, root, name, schema).agg(F.max(BATCH_ID)).first()[0]
+    """Highest version of table ``name``, or None; taken from the folder names, without reading rows."""
+    files = read_all(spark, root, name, schema).inputFiles()
+    return max((int(found[1]) for f in files if (found := re.search(rf"/{BATCH_ID}=(-?\d+)/", f))), default=None)
