@@ -55,6 +55,17 @@ def test_automaton_finds_what_edit_distance_finds():
     assert dict(zip(found.tolist(), edits.tolist())) == want
 
 
+def test_stems_match_whatever_follows():
+    lexicon = toxicity.LexiconAutomaton([(b"nit*", 1.0), (b"nitwit", 2.0), (b"dolt*", 1.0)])
+    words = [b"nit", b"nitpick", b"nitwot", b"ni", b"knit", b"doltish", b"dalt", b"nitwit"]
+    data = np.frombuffer(b" ".join(words), "u1")
+    found, terms, edits = lexicon.match(data, *toxicity.word_spans(data))
+    assert [words[k] for k in found] == [b"nit", b"nitpick", b"nitwot", b"doltish", b"nitwit"]
+    assert terms.tolist() == [0, 0, 0, 2, 0] and not edits.any()
+    ranked = [(t, 1.0) for t in (b"dolt", b"nitw*", b"nit*", b"nitwit", b"nitwi*", b"nit", b"do*")]
+    assert [t for t, _ in toxicity.without_covered(ranked)] == [b"dolt", b"nitw*", b"nit", b"do*"]
+
+
 def test_quoted_terms_count_less():
     lexicon = toxicity.LexiconAutomaton([(b"nitwit", 2.0)])
     abuse, quote = toxicity.match_sums([b"you are a nitwit", b'he said "nitwit" was the word used'], lexicon)

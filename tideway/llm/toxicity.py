@@ -37,18 +37,21 @@ SECOND_PERSON = re.compile(rb"\b(you|your|youre|you're|u|ur|tu|toi|vous|du|dich|
 OPENING = re.compile("[\"“„«‘]|(?<!\\w)'".encode())
 CLOSING = re.compile("[\"”“»’]|'(?!\\w)".encode())
 DEAD, UNKNOWN = 0, -1
+# Ends a term that stands for every word that starts with it.
+STEM = b"*"
 
 
 def edits_allowed(term: bytes) -> int:
-    """Misspellings that a term may have: none up to four letters, one up to eight, else two."""
-    return (len(term) > 4) + (len(term) > 8)
+    """Misspellings that a term may have: none up to four letters or in a stem, one up to eight, else two."""
+    return 0 if term.endswith(STEM) else (len(term) > 4) + (len(term) > 8)
 
 
 @dataclass
 class LexiconAutomaton:
     """All words within the edit limits of ``terms`` (lower case, with weights).
 
-    States are found when first needed and kept in a table of state by byte.
+    A term that ends in ``*`` is a stem: whatever follows it in a word is free.
+    A state holds such a term as ``~number`` from there on. States are found when first needed and kept in a table of state by byte.
     ``accepts`` has the term and the edits of a word that ends in a state.
     """
 
@@ -56,20 +59,21 @@ class LexiconAutomaton:
     children: list[dict[int, int]] = field(default_factory=lambda: [{}])
     limits: list[int] = field(default_factory=lambda: [0])
     ends: dict[int, int] = field(default_factory=dict)
+    stems: dict[int, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         for number, (term, _) in enumerate(self.terms):
             node, limit = 0, edits_allowed(term)
             self.limits[0] = max(self.limits[0], limit)
-            for byte in term:
+            for byte in term.removesuffix(STEM):
                 if byte not in self.children[node]:
                     self.children[node][byte] = len(self.children)
                     self.children.append({})
                     self.limits.append(0)
                 node = self.children[node][byte]
                 self.limits[node] = max(self.limits[node], limit)
-            self.ends[node] = number
-        used = sorted({b for term, _ in self.terms for b in term})
+            (self.stems if term.endswith(STEM) else self.ends)[node] = number
+        used = sorted({b for term, _ in self.terms for b in term.removesuffix(STEM)})
         self.kinds = np.zeros(256, "u1")
         self.kinds[used] = np.arange(1, len(used) + 1)
         self.bytes_of = [None, *used]
@@ -77,18 +81,18 @@ class LexiconAutomaton:
         self.members: list[dict[int, int]] = [{}]
         self.accepts = np.full((1, 2), -1)
         self.table = np.full((1, len(used) + 1), DEAD)
-        self.start = self._state(self._without_letters({0: 0}))
+        self.start = self._state(self._closed({0: 0}))
 
-    def _without_letters(self, reached: dict[int, int]) -> dict[int, int]:
-        """``reached`` with the nodes that skipping letters of a term leads to."""
-        queue = list(reached.items())
+    def _closed(self, reached: dict[int, int]) -> dict[int, int]:
+        """``reached`` with the nodes that skipping letters of a term leads to, and the stems found."""
+        queue = [(node, edits) for node, edits in reached.items() if node >= 0]
         while queue:
             node, edits = queue.pop()
             for child in self.children[node].values():
                 if edits < self.limits[child] and edits + 1 < reached.get(child, 99):
                     reached[child] = edits + 1
                     queue.append((child, edits + 1))
-        return reached
+        return reached | {~self.stems[node]: 0 for node, edits in reached.items() if node in self.stems and not edits}
 
     def _state(self, reached: dict[int, int]) -> int:
         key = frozenset(reached.items())
@@ -96,6 +100,7 @@ class LexiconAutomaton:
             self.states[key] = len(self.members)
             self.members.append(reached)
             done = [(e, self.ends[n]) for n, e in reached.items() if n in self.ends and e <= edits_allowed(self.terms[self.ends[n]][0])]
+            done += [(0, ~n) for n in reached if n < 0]
             best = min(done, default=(-1, -1))
             self.accepts = np.vstack([self.accepts, [best[1], best[0]]])
             self.table = np.vstack([self.table, np.full(self.table.shape[1], UNKNOWN)])
@@ -103,15 +108,17 @@ class LexiconAutomaton:
 
     def _step(self, state: int, kind: int) -> int:
         """The state that a byte of ``kind`` leads to."""
-        reached: dict[int, int] = {}
+        reached = {node: 0 for node in self.members[state] if node < 0}
         for node, edits in self.members[state].items():
+            if node < 0:
+                continue
             if edits < self.limits[node]:
                 reached[node] = min(edits + 1, reached.get(node, 99))
             for byte, child in self.children[node].items():
                 cost = edits + (byte != self.bytes_of[kind])
                 if cost <= self.limits[child] and cost < reached.get(child, 99):
                     reached[child] = cost
-        return self._state(self._without_letters(reached))
+        return self._state(self._closed(reached))
 
     def match(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Numbers of the words that match, with term and edits. All words move one byte a turn."""
@@ -211,13 +218,17 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-inputs(sums) @ self.weights))
 
 
-def learn_terms(labelled: DataFrame, *, most_terms: int = 300) -> list[tuple[bytes, float]]:
+def learn_terms(
+    labelled: DataFrame, *, most_terms: int = 300, stem_letters: tuple[int, int] = (4, 10), least_endings: int = 5
+) -> list[tuple[bytes, float]]:
     """Terms of ``labelled`` (text, toxic) that mark toxic texts, with their weights.
 
-    A term counts once for every different word that it follows, so that many
-    copies of one text do not make its words look common. Its weight is the log
-    of how many times as often it is found in toxic texts, less three standard
-    errors, so that a term seen by chance does not count.
+    A term is a word or a stem: the first ``stem_letters`` (least, most) of
+    words that go on in at least ``least_endings`` ways in toxic texts. It counts
+    once for every different word and the word before it, so that many copies
+    of one text do not make its words look common. Its weight is the log of how
+    many times as often it is found in toxic texts, less three standard errors,
+    so that a term seen by chance does not count.
     """
     bare = lambda word: F.regexp_replace(word, r"^\p{Punct}+|\p{Punct}+$", "")
     totals = labelled.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
@@ -225,22 +236,42 @@ def learn_terms(labelled: DataFrame, *, most_terms: int = 300) -> list[tuple[byt
     share = lambda n, of: (F.col(n) + 0.5) / (of + 1)
     weight = F.log(share("bad", toxic) / share("good", clean)) - 3 * F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("good") + 0.5))
     pairs = F.transform("w", lambda w, k: F.struct(w.alias("word"), F.coalesce(F.get("w", k - 1), F.lit("")).alias("before")))
+    least, most = stem_letters
+    lengths = F.filter(F.array(*map(F.lit, range(least, most + 1))), lambda n: n <= F.char_length("word"))
+    stems = F.transform(lengths, lambda n: F.concat(F.substring("word", F.lit(1), n), F.lit(STEM.decode())))
     rows = (
         labelled.select("toxic", words(lower_ascii(F.col("text"))).alias("w"))
         .select("toxic", F.explode(pairs).alias("pair"))
-        .select("toxic", bare("pair.word").alias("term"), "pair.before")
-        .filter(F.char_length("term") > 2)
+        .select("toxic", bare("pair.word").alias("word"), "pair.before")
+        .filter(F.char_length("word") > 2)
         .distinct()
+        .select("toxic", "word", F.explode(F.concat(F.array("word"), stems)).alias("term"))
         .groupBy("term")
-        .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-        .filter("bad >= 3")
+        .agg(
+            F.sum("toxic").alias("bad"),
+            F.sum(1 - F.col("toxic")).alias("good"),
+            F.approx_count_distinct(F.when(F.col("toxic") == 1, F.col("word"))).alias("endings"),
+        )
+        .filter((F.col("bad") >= 3) & (~F.endswith("term", F.lit(STEM.decode())) | (F.col("endings") >= least_endings)))
         .select("term", weight.alias("weight"), "bad")
         .filter("weight > 0.5")
-        .orderBy(F.desc(F.col("weight") * F.col("bad")), "term")
+        .orderBy(F.desc(F.col("weight") * F.col("bad")), F.desc(F.char_length("term")), "term")
         .limit(most_terms)
         .collect()
     )
-    return [(r["term"].encode(), r["weight"]) for r in rows]
+    return without_covered([(r["term"].encode(), r["weight"]) for r in rows])
+
+
+def without_covered(terms: list[tuple[bytes, float]]) -> list[tuple[bytes, float]]:
+    """``terms``, best first, without those that a better stem covers and shorter forms of that stem."""
+    kept, stems = [], ()
+    for term, weight in terms:
+        stem = term.removesuffix(STEM)
+        if stem.startswith(stems) or (stem != term and any(better.startswith(stem) for better in stems)):
+            continue
+        stems += (stem,) if stem != term else ()
+        kept.append((term, weight))
+    return kept
 
 
 def _blocks(texts: pa.Array) -> Iterator[list[bytes]]:
