@@ -130,3 +130,20 @@ def test_repeated_lines(spark):
     odd = line_dedup.drop_repeated_lines(table(spark, ODD)).collect()
     assert sorted(map(str, ((r["doc_id"], r["text"]) for r in odd))) == sorted(map(str, ODD))
     assert line_dedup.drop_repeated_lines(table(spark, [])).count() == 0
+
+
+def test_repeated_passage_in_one_line(spark):
+    words = sentences(5, 50).replace("\n", " ")
+    plain = " ".join(f"w{k}" for k in range(50))
+    unspaced = "。".join("字" * k + "文" for k in range(3, 12)) + "。"
+    for passage in (words, plain, unspaced):
+        docs = [(1, f"own one\n\n{passage}\nown two"), (2, f"own three\n{passage}\n \nown four"), (3, passage)]
+        got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(table(spark, docs)).collect()}
+        assert got == {1: docs[0][1], 2: "own three\n \nown four", 3: ""}
+
+
+def test_repeated_passage_within_a_line(spark):
+    passage = sentences(6, 60).replace("\n", " ") + "."
+    first, later = f"Own words stand before it. {passage}\nend", f"top\nThese others are here instead. {passage} And a last one.\n\nend"
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(table(spark, [(1, first), (2, later)])).collect()}
+    assert got == {1: first, 2: "top\nThese others are here instead. And a last one.\n\nend"}
