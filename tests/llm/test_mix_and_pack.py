@@ -69,6 +69,17 @@ def test_packing_is_as_tight_as_in_one_place(spark):
     assert len({r["sequence_id"] for r in rows}) <= 1.01 * len(together)
 
 
+def test_sequences_that_nothing_can_join_are_final_at_once(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    long = [(i, " a" * (600 + i % 5)) for i in range(400)]
+    for short, most_again in (([], 0), ([(1000 + i, " a" * 300) for i in range(3)], 100)):
+        texts = table(spark, long + short).repartition(8)
+        rows = packing.pack(texts, path, fan_in=2).select("length", "sequence_id").collect()
+        again = [r for r in rows if r["sequence_id"] >> 56]
+        assert len(again) <= most_again
+        assert len({r["sequence_id"] for r in rows}) == len(packing.best_fit([r["length"] for r in rows], 1024)[1])
+
+
 def test_packing_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     special = "a <|endoftext|> b  \n\n c's 12345 x\t"

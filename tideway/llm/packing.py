@@ -4,6 +4,10 @@ Every partition packs its own pieces best-fit: the longest first, each into
 the fullest sequence that still has room. Sequences that are full or nearly
 so are final. The others become items themselves; neighbouring partitions put
 theirs together and pack again, in a tree, until one partition is left.
+
+Two sequences only fit together if one of them is at most half full, and best
+fit leaves at most one such sequence in a partition. So of the fuller ones, no
+more of each fill go on than there are sequences to join them with.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 import json
 import zlib
 from array import array
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,6 +24,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from tideway.llm.common import saved
@@ -100,6 +106,20 @@ def _packed(items: list[list[tuple]], sizes: list[int], capacity: int, level: in
     yield from zip(range(first, first + len(fill)), fill, held)
 
 
+def _joinable(packed: DataFrame, capacity: int) -> DataFrame:
+    """For each fill of ``packed``, ``upto``: sequences whose ``nth`` is below it may still be joined.
+
+    ``nth`` counts the sequences of equal fill in a partition. All that are at
+    most half full go on, and of each other fill at least as many as those.
+    """
+    half = capacity // 2
+    counts = saved(packed.groupBy("fill", "nth").agg(F.count("*").alias("n")), "sequence-fills")
+    partners = counts.filter(F.col("fill") <= half).agg(F.sum("n")).first()[0] or 0
+    before = F.sum("n").over(Window.partitionBy("fill").orderBy("nth")) - F.col("n")
+    open_ = counts.withColumn("before", before).filter((F.col("fill") <= half) | (F.col("before") < partners))
+    return saved(open_.groupBy("fill").agg((F.max("nth") + 1).alias("upto")), "joinable-fills")
+
+
 def pack(
     docs: DataFrame,
     tokenizer: str,
@@ -131,18 +151,23 @@ def pack(
     rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     piece = f"struct<doc_id:{id_type},piece:int,start:bigint,length:int,ids_crc32:bigint,ids:binary>"
-    schema = f"sequence_id bigint, fill int, pieces array<{piece}>"
+    schema = f"sequence_id bigint, fill int, nth int, pieces array<{piece}>"
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
 
     def record(sequences: Iterable[tuple[int, int, list[tuple]]], kind: pa.DataType) -> Iterator[pa.RecordBatch]:
-        rows = list(sequences)
+        rows, seen = list(sequences), Counter()
         for at in range(0, len(rows), 5000):
             ids, fill, pieces = zip(*rows[at : at + 5000])
+            nth = []
+            for f in fill:
+                nth.append(seen[f])
+                seen[f] += 1
             flat = [p for held in pieces for p in held]
             columns = [pa.array(c, f.type) for c, f in zip(zip(*flat), kind)]
             starts = np.cumsum([0, *map(len, pieces)])
             lists = pa.ListArray.from_arrays(pa.array(starts, "int32"), pa.StructArray.from_arrays(columns, fields=list(kind)))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, "int64"), pa.array(fill, "int32"), lists], ["sequence_id", "fill", "pieces"])
+            numbers = [pa.array(ids, "int64"), pa.array(fill, "int32"), pa.array(nth, "int32")]
+            yield pa.RecordBatch.from_arrays([*numbers, lists], ["sequence_id", "fill", "nth", "pieces"])
 
     def fields(of: pa.DataType) -> list[pa.Field]:
         kinds = [of, pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
@@ -168,23 +193,25 @@ def pack(
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             items, sizes, kind = [], [], None
             for batch in batches:
-                kind = list(batch.schema.field(2).type.value_type)
+                kind = list(batch.schema.field(3).type.value_type)
                 sizes += batch.column(1).to_pylist()
-                items += [[tuple(p.values()) for p in held] for held in batch.column(2).to_pylist()]
+                items += [[tuple(p.values()) for p in held] for held in batch.column(3).to_pylist()]
             if items:
                 yield from record(_packed(items, sizes, capacity, level), kind)
 
         return run
 
-    final = F.col("fill") >= int(nearly_full * capacity)
+    open_ = F.col("fill") < int(nearly_full * capacity)
     packed = saved(rows.mapInArrow(tokenise, schema), "sequences")
     groups = packed.select(F.max(F.shiftright("sequence_id", 32))).first()[0] or 0
     levels, level = [], 0
     while groups > 0:
         level, groups = level + 1, groups // fan_in
-        levels.append(packed.filter(final))
+        upto = F.broadcast(_joinable(packed.filter(open_), capacity))
+        marked = packed.join(upto, "fill", "left").withColumn("goes_on", F.coalesce(F.col("nth") < F.col("upto"), F.lit(False)))
+        levels.append(marked.filter(~F.col("goes_on")).select(packed.columns))
         group = F.shiftright("sequence_id", 32).bitwiseAND((1 << 24) - 1)
-        ready = packed.filter(~final).repartitionById(groups + 1, F.floor(group / fan_in).cast("int"))
+        ready = marked.filter("goes_on").select(packed.columns).repartitionById(groups + 1, F.floor(group / fan_in).cast("int"))
         packed = saved(ready.mapInArrow(again(level), schema), "sequences")
     levels.append(packed)
     whole = levels[0]
