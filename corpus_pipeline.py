@@ -11,12 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.llm import jobs, language, line_dedup, mixing, packing, simhash
-from tideway.llm.common import read, saved
+from tideway.llm.common import read, saved, word_count
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the network knows; those without any letter go."""
-    found = language.identify(docs.withColumnRenamed("lang", "given"), language.fit(docs))
+    """Documents in a language that the network knows; those without any letter go.
+
+    All stay if no document names its language, as there is no network then.
+    """
+    network = language.fit(docs)
+    if network is None:
+        return docs
+    found = language.identify(docs.withColumnRenamed("lang", "given"), network)
     return found.filter(F.col("lang_pred") != language.UNKNOWN).withColumnRenamed("given", "lang").select(docs.columns)
 
 
@@ -27,16 +33,30 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle=3, radius=3)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """The document with the smallest id of every group of near copies.
+
+    Ids may be null or repeated, so rows are told apart by a number that is
+    written first. Null ids come last.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    rows = saved(docs.select(F.struct("*").alias("row"), key.alias("key")), "numbered-documents")
+    groups = simhash.near_duplicates(rows.select("key", "row.text"), shingle=3, radius=3, doc_id="key")
+    first = groups.filter("doc_id.number = component_id.number").select("doc_id.number")
+    return rows.join(first, F.col("key.number") == F.col("number"), "left_semi").select("row.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them.
+
+    The mix takes rows of equal id, source and size equally often.
+    """
     mix = mixing.mix_sources(docs, jobs.by_turns(5, 2, 1), share=1.5, most=2.0).filter("copies > 0")
-    copies = mix.select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    copies = mix.select("doc_id", "source", "size", "copies").distinct()
+    rows = docs.select(
+        F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.col("source").alias("origin"), word_count(F.col("text")).alias("words")
+    )
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & F.col("origin").eqNullSafe(F.col("source")) & (F.col("words") == F.col("size"))
+    return rows.join(copies, same).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
