@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +55,12 @@ def lower_ascii(text: Column) -> Column:
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether a document belongs to the fold that no model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def in_blocks(batches: Iterable[pa.RecordBatch], most_bytes: int, text: int = 1) -> Iterator[pa.RecordBatch]:
+    """``batches`` cut so that column ``text`` holds about ``most_bytes`` in each; single rows stay whole."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        block = np.cumsum(sizes, dtype="i8") // most_bytes
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)

@@ -15,6 +15,7 @@ from tideway.llm import (
     exact_dedup,
     language,
     line_dedup,
+    minhash,
     mixing,
     packing,
     quality_model,
@@ -62,6 +63,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(read(spark, folder, "documents"), shingle=3, radius=3)
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles; the smallest id of each stays."""
+    return minhash.near_duplicates(read(spark, folder, "documents"), shingle=3, least_percent=85)
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Secret-like strings in all documents, with false positives marked; one row each."""
     docs = read(spark, folder, "documents")
