@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD, sentences, table
 from tideway.llm import mixing, packing
-from tideway.llm.jobs import by_turns
+from tideway.llm.jobs import by_turns, tokenizer_path
 
 
 def shares(sizes, share, most):
@@ -106,3 +106,12 @@ def test_packing_round_trip(spark):
         # Nine partitions hold some 18 documents each, which leaves little to choose from.
         assert len(sequences) <= 1.05 * len(together)
     assert packing.pack(table(spark, []), path).count() == 0
+
+
+def test_very_long_white_space(spark):
+    texts = [(1, " " * 2_000_000), (2, "\n" * 2_000_000), (3, "a" + " \t" * 60_000 + "b")]
+    rows = packing.pack(table(spark, texts), tokenizer_path(), with_ids=True).orderBy("doc_id", "piece").collect()
+    whole = Tokenizer.from_file(tokenizer_path())
+    for doc_id, text in texts:
+        ids = np.frombuffer(b"".join(r["ids"] for r in rows if r["doc_id"] == doc_id), "<u4").tolist()
+        assert ids == [*whole.encode(text, add_special_tokens=False).ids, 2]

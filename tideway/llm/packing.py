@@ -13,6 +13,7 @@ more of each fill go on than there are sequences to join them with.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from array import array
 from collections import Counter
@@ -32,6 +33,8 @@ from tideway.llm.common import saved
 # How byte-level BPE cuts a text before it merges bytes; the pattern of its public vocabulary.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BYTES_PER_ID = 4
+# White space that is too long for the pattern above, which looks back over all of it.
+LONG_GAP = re.compile(r"\s{100000}")
 
 
 def byte_letters() -> dict[str, int]:
@@ -49,8 +52,8 @@ class Encoder:
     """Encodes texts with a byte-level BPE tokenizer, given its JSON definition.
 
     The ids are those of the tokenizers library. It encodes the texts that hold
-    a special token; the same vocabulary in tiktoken, which is several times
-    faster, encodes all others.
+    a special token or a very long run of white space; the same vocabulary in
+    tiktoken, which is several times faster, encodes all others.
     """
 
     def __init__(self, definition: str):
@@ -63,7 +66,7 @@ class Encoder:
         self.special = sorted(special)
 
     def encode(self, text: str) -> list[int]:
-        if any(token in text for token in self.special):
+        if any(token in text for token in self.special) or LONG_GAP.search(text):
             return self.whole.encode(text, add_special_tokens=False).ids
         return self.plain.encode_ordinary(text)
 
