@@ -18,10 +18,10 @@ from tideway.llm.common import saved
 PARTS = 3
 # A part of a line ends with the first sentence that ends after 5 to 16 words, else after 16 words. In scripts
 # without spaces every sentence is a part, and 20 characters are a word. The parts of a line make up all of it.
-WORD = r"\S{1,20}+\s*+"
-SENTENCE_END = r"""(?:[.!?]["')\]]*+(?:\s++|\z)|[。！？]++\s*+)"""
+WORD = r"\S{1,20}+"
+ENDS_NOTHING = r"""(?<![.!?]|[.!?]["')\]])\s*+"""
 UNSPACED = r"[^\s。！？]{3,100}+[。！？]++\s*+"
-PART = rf"^\z|{UNSPACED}|\s*+(?:{WORD}){{4,15}}?\S{{0,20}}?{SENTENCE_END}|\s*+(?:{WORD}){{1,16}}|\s++"
+PART = rf"{UNSPACED}|\s*+(?:{WORD}\s*+){{1,4}}+(?:{WORD}{ENDS_NOTHING}){{0,11}}+(?:{WORD}\s*+)?+|\s++|^\z"
 
 
 def parts(text: Column) -> Column:
@@ -44,29 +44,32 @@ def drop_repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str =
     """
     columns = docs.columns
     rows = docs.select(F.struct("*").alias("row"), docs[doc_id].alias("id"), F.xxhash64(docs[text]).alias("version"))
-    last = F.size("parts") - PARTS
-    window = lambda i: F.struct(
-        i.alias("at"), F.array_join(F.slice("parts", i + 1, PARTS), "\n").alias("passage")
-    )
+    body = F.col("row").getField(text)
+    hashed = F.transform(parts(body), lambda p: F.struct(F.xxhash64(F.rtrim(p["part"])).alias("x"), F.xxhash64(F.lit(1), F.rtrim(p["part"])).alias("y")))
+    # Two hashes of the three parts make up a window's digest.
+    digest = lambda name, i: F.xxhash64(*(F.get("hashes", i + k)[name] for k in range(PARTS)))
+    window = lambda i: F.struct(i.alias("at"), digest("x", i).alias("x"), digest("y", i).alias("y"))
+    last = F.size("hashes") - PARTS
+    blank = F.xxhash64(*[F.xxhash64(F.lit(""))] * PARTS)
     windows = saved(
-        rows.select("id", "version", F.transform(parts(F.col("row").getField(text)), lambda p: F.rtrim(p["part"])).alias("parts"))
-        .filter(last >= 0)
-        .select("id", "version", F.explode(F.transform(F.sequence(F.lit(0), last), window)).alias("w"))
-        .filter(F.col("w.passage").rlike(r"[^\s]"))
-        .select("id", "version", "w.at", F.unhex(F.md5("w.passage")).alias("digest")),
+        rows.select("id", "version", hashed.alias("hashes"))
+        .select("id", "version", F.inline_outer(F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), window))))
+        .filter(F.col("at").isNotNull() & (F.col("x") != blank)),
         "text-windows",
     )
-    first = (
-        windows.groupBy("digest")
+    # Saved by itself, so that the join below can deal a very frequent window to several tasks.
+    first = saved(
+        windows.groupBy("x", "y")
         .agg(F.min(F.struct("id", "version", "at")).alias("first"), F.count("*").alias("n"))
         .filter("n > 1")
-        .drop("n")
+        .drop("n"),
+        "repeated-windows",
     )
     place = F.struct("id", "version", "at")
     same_text = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version"))
     start = F.when(same_text, F.greatest("at", F.col("first.at") + PARTS)).otherwise(F.col("at"))
     covered = (
-        windows.join(first, "digest")
+        windows.join(first, ["x", "y"])
         .filter(place != F.col("first"))
         .select("id", "version", F.explode(F.sequence(start, F.col("at") + PARTS - 1)).alias("part"))
         .groupBy("id", "version")
@@ -79,7 +82,6 @@ def drop_repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str =
     gap = lambda k: F.slice("parts", after(k) + 1, until(k) - after(k))
     new_line = lambda p, k: (k > 0) & (p["line"] != F.get("kept", k - 1)["line"])
     with_break = lambda p, k: F.concat(F.when(new_line(p, k), "\n").otherwise(""), p["part"])
-    body = F.col("row").getField(text)
     out = (
         rows.join(
             covered,
