@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections import Counter
 
 import corpus_pipeline
-from tests.llm.corpus import ODD, table
+from pyspark.sql import functions as F
+
+from tests.llm.corpus import ODD, sentences, table
 from tideway.llm import jobs, mixing
+from tideway.llm.common import saved
 
 WITH_WORDS = [(i, t) for i, t in ODD if (t or "").strip()]
 
@@ -46,3 +49,31 @@ def test_mix_stage_repeats_each_row_as_often_as_the_mix_says(spark):
 def test_pack_stage(spark):
     rows = corpus_pipeline.packed(spark, table(spark, ODD), "").filter("piece = 0").collect()
     assert Counter(r["doc_id"] for r in rows) == Counter(i for i, _ in ODD)
+
+
+def all_stages(spark, docs):
+    for _, stage in corpus_pipeline.STAGES:
+        docs = saved(stage(spark, docs, ""), "stage")
+    return docs
+
+
+def test_all_stages_on_long_texts_that_share_passages(spark):
+    shared = sentences(1, 900)
+    texts = [(i, f"{sentences(10 + i, 1500)}\n{shared if i % 2 else shared.upper()}") for i in range(12)]
+    texts += [(20, texts[0][1]), (21, texts[1][1] + " end"), (22, None), (23, "123")]
+    rows = all_stages(spark, table(spark, texts, {i: "ab"[i % 2] for i, _ in texts})).collect()
+    found = {r["doc_id"] for r in rows}
+    assert len(found & set(range(12))) > 8 and not found & {20, 22, 23}
+    # Half of the texts lost their shared passage.
+    assert sum(r["length"] for r in rows if r["doc_id"] == 0) > 1.3 * sum(r["length"] for r in rows if r["doc_id"] == 2)
+
+
+def test_all_stages_on_an_empty_table(spark):
+    assert all_stages(spark, table(spark, [])).collect() == []
+
+
+def test_language_stage_keeps_columns_named_like_its_own(spark):
+    docs = table(spark, ODD).withColumns({"given": F.lit(1), "score": F.lit("kept"), "lang_pred": F.lit(None).cast("string")})
+    got = corpus_pipeline.known_language(spark, docs, "")
+    assert got.columns == docs.columns
+    assert {(r["given"], r["score"], r["lang_pred"]) for r in got.collect()} == {(1, "kept", None)}
