@@ -22,13 +22,16 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     network = language.fit(docs)
     if network is None:
         return docs
-    found = language.identify(docs.withColumnRenamed("lang", "given"), network)
-    return found.filter(F.col("lang_pred") != language.UNKNOWN).withColumnRenamed("given", "lang").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return language.identify(rows, network).filter(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages that an earlier one has; those with nothing left go."""
-    cut = line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    """Documents without the passages that an earlier one has; those with nothing left go.
+
+    The cut texts are written first: a filter on them would have them cut again for every row that it looks at.
+    """
+    cut = saved(line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long")), "cut-documents")
     return cut.filter(F.col("text").rlike(r"[^\s]"))
 
 
