@@ -213,8 +213,12 @@ def near_duplicates(
     sizes = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / shingles_per_task).cast("int").alias("blocks"))
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, 4 * total // shingles_per_task)
-    wanted = members.join(sizes, "family").select("family", "blocks", "node", F.col("sample.text_key").alias("text_key"), F.col("sample.doc_id").alias("id"))
-    found = wanted.join(texts, (wanted["text_key"] == texts["text_key"]) & wanted["id"].eqNullSafe(texts["doc_id"]))
+    # Written first, so that its size is known and few members do not make all texts move.
+    wanted = saved(
+        members.join(sizes, "family").select("family", "blocks", "node", F.col("sample.text_key").alias("key"), F.col("sample.doc_id").alias("id")),
+        "texts-to-compare",
+    )
+    found = wanted.join(texts, (wanted["key"] == texts["text_key"]) & wanted["id"].eqNullSafe(texts["doc_id"]))
     links = _confirmed(found.select("family", "blocks", "node", "text"), shingle, least_percent, tasks)
 
     roots = connected_components(links)
