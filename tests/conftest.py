@@ -16,7 +16,7 @@ sys.path.insert(0, REPO)
 os.environ["PYTHONPATH"] = REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
-TABLES = ("keyed_events", "topic_messages", "generated_events", "window_partials", "state_export")
+TABLES = ("keyed_events", "topic_messages", "generated_events", "window_partials", "state_export", "source_events")
 
 
 def data(name: str) -> str:

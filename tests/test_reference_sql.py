@@ -24,6 +24,11 @@ BATCH_JOBS = [
     "window_partials_resume",
     "log_lines",
     "tap_batch",
+    "late_rule_over_sources",
+    "topic_offset_gaps",
+    "trailing_hour_mean",
+    "longest_rise_so_far",
+    "state_snapshot_changes",
 ]
 
 # Stream jobs and the SQL that states their result.
@@ -47,6 +52,10 @@ STREAM_JOBS = [
     ("late_window_corrections", "late_window_corrections"),
     ("running_state_changes", "running_state_changes"),
     ("running_state_upsert_replay", "running_state_upsert"),
+    ("key_sessions", "key_sessions"),
+    ("silent_key_alerts", "silent_key_alerts"),
+    ("map_state_upgrade", "map_state_upgrade"),
+    ("windowed_job_report", "windowed_job_report"),
 ]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.functions import records, time
-from tideway.operators import aggregate, lateness, logging_sink, running, windows
+from tideway.operators import aggregate, folds, intervals, lateness, logging_sink, running, source_progress, windows
 from tideway.sources import tables, topic
 
 WINDOW_MS = 20_000
@@ -170,3 +170,30 @@ def running_state_upsert_batch(spark: SparkSession, folder: str, snapshot: int =
     )
     merged = both.groupBy("key_name", "key_value").agg(F.sum("sum").alias("sum"), F.sum("count").alias("count"))
     return merged.withColumn("mean_value", records.mean("sum", "count"))
+
+
+def late_rule_over_sources(spark: SparkSession, folder: str, idle_ms: int = 10_000) -> DataFrame:
+    """Every event of several sources with the progress of the slowest active one, and whether that made it late."""
+    return source_progress.flag_late_over_sources(tables.source_events(spark, folder), WINDOW_MS, idle_ms=idle_ms)
+
+
+def topic_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranges of offsets that never arrived between received ones, per topic and partition."""
+    return intervals.offset_gaps(tables.topic_messages(spark, folder), ["topic", "part_id"], "msg_offset", "broker_time")
+
+
+def trailing_hour_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event, count and mean of its key's values over the hour of event time that ends with it."""
+    means = folds.trailing_mean(tables.keyed_events(spark, folder), 3_600_000)
+    return means.select("seq", "timestamp", "key_name", "key_value", "count", "mean_value")
+
+
+def longest_rise_so_far(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event, the unbroken rise of its key's values that ends with it, and the longest so far."""
+    rises = folds.longest_rise(tables.keyed_events(spark, folder))
+    return rises.select("seq", "key_name", "key_value", "value", "current_rise", "longest_rise")
+
+
+def state_snapshot_changes(spark: SparkSession, folder: str, old: int = 118, new: int = SNAPSHOT_BATCH) -> DataFrame:
+    """Keys added, changed or removed between two exported snapshots, with the mean of the values in between."""
+    return aggregate.snapshot_changes(tables.state_export(spark, folder), old, new)

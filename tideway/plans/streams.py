@@ -10,12 +10,14 @@ consecutive slices of arrival order (one run per slice, on one checkpoint).
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tideway import session
 from tideway.functions import records
@@ -23,7 +25,7 @@ from tideway.operators.ordering import BUCKET, add_order_buckets, lower_median,
 from tideway.operators import logging_sink
 from tideway.sources import tables, topic
 from tideway.sources.tables import KEYED_EVENTS, TOPIC_MESSAGES
-from tideway.streaming import corrections, landing, pipelines, state_tables, windowed
+from tideway.streaming import corrections, landing, pipelines, session_table, silence, state_tables, windowed
 from tideway.streaming.pipelines import INGESTED_SCHEMA
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -476,6 +478,20 @@ def running_state_upsert(spark: SparkSession, folder: str, snapshot: int = SNAPS
     return job.table(spark).select("key_name", "key_value", "sum", "count", "mean_value")
 
 
+def _in_commits(run: _Run, events: DataFrame, order_col: str, batches: int, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Land ``events`` in ``batches`` parts of equal size along ``order_col`` and run a job to its end after each."""
+    rows = events.count()
+    ends = [b * rows // batches for b in range(1, batches)]
+    # A part that ends at rank 0 is empty: it ends before the first value.
+    values = values_at_ranks(events, order_col, [max(1, end) for end in ends])
+    cuts = [value - (end == 0) for end, value in zip(ends, values)]
+    for part, (lower, upper) in enumerate(zip([None, *cuts], [*cuts, None])):
+        after = F.lit(True) if lower is None else F.col(order_col) > lower
+        until = F.lit(True) if upper is None else F.col(order_col) <= upper
+        landing.land_slice(events.filter(after & until), run.landing, part)
+        _await(start(landing.read_landed(run.spark, run.landing, events.schema)))
+
+
 @_replay("keyed_events")
 def running_state_changes(spark: SparkSession, folder: str, batches: int = 10) -> DataFrame:
     """The keys whose running state each of ten commits changed, with their state after it.
@@ -484,18 +500,8 @@ def running_state_changes(spark: SparkSession, folder: str, batches: int = 10) -
     stopped after every commit and started again for the next part.
     """
     run = _Run(spark, "state-changes")
-    events = tables.keyed_events(spark, folder)
-    rows = events.count()
-    ends = [b * rows // batches for b in range(1, batches)]
-    # A part that ends at rank 0 is empty: it ends before the first seq.
-    values = values_at_ranks(events, "seq", [max(1, end) for end in ends])
-    cuts = [value - (end == 0) for end, value in zip(ends, values)]
     job = pipelines.UpsertJob(run.checkpoint)
-    for part, (lower, upper) in enumerate(zip([None, *cuts], [*cuts, None])):
-        after = F.lit(True) if lower is None else F.col("seq") > lower
-        until = F.lit(True) if upper is None else F.col("seq") <= upper
-        landing.land_slice(events.filter(after & until), run.landing, part)
-        _await(job.start(run.events(), AVAILABLE_NOW))
+    _in_commits(run, tables.keyed_events(spark, folder), "seq", batches, lambda events: job.start(events, AVAILABLE_NOW))
     batch = (F.col("batch_id") + 1).cast("int").alias("batch")
     return job.changes(spark).select(batch, "key_name", "key_value", "sum", "count", "mean_value")
 
@@ -579,3 +585,55 @@ def multi_source_watermark(spark: SparkSession, folder: str, slices: int = 4, id
         )
         _await(job.start(stream, AVAILABLE_NOW))
     return windowed.emitted(spark, run.output).select("key_name", "key_value", "window_end", "mean_value")
+
+
+@_replay("source_events")
+def key_sessions(spark: SparkSession, folder: str, batches: int = 4, gap_ms: int = 20_000) -> DataFrame:
+    """Each key's sessions of activity, kept up to date while the events arrive in ``batches``."""
+    run = _Run(spark, "sessions")
+    job = session_table.SessionJob(run.checkpoint, gap_ms)
+    _in_commits(run, tables.source_events(spark, folder), "arrival_seq", batches, lambda events: job.start(events, AVAILABLE_NOW))
+    return job.sessions(spark).select(
+        "key_name", "key_value", F.col("first").alias("session_start"), (F.col("last") + gap_ms).alias("session_end"),
+        "count", records.mean("sum", "count").alias("mean_value"),
+    )
+
+
+@_replay("keyed_events")
+def silent_key_alerts(spark: SparkSession, folder: str, silence_ms: int = 86_400_000) -> DataFrame:
+    """Alerts for keys that sent nothing for a day of event time, and the timers still pending.
+
+    The job is stopped half way and started again from its checkpoint.
+    """
+    run = _Run(spark, "silent-keys")
+    path = f"{run.root}/stamped"
+    silence.with_clock(tables.keyed_events(spark, folder)).write.parquet(path)
+    stamped = spark.read.parquet(path)
+    _in_commits(run, stamped, "seq", 2, lambda events: silence.silence_job(events, run.checkpoint, run.output, silence_ms, AVAILABLE_NOW))
+    alerts = spark.read.schema(silence.ALERTS).parquet(run.output).withColumn("fired", F.lit(True))
+    return alerts.unionByName(silence.pending_timers(spark, run.checkpoint, silence_ms).withColumn("fired", F.lit(False)))
+
+
+@_replay("keyed_events")
+def map_state_upgrade(spark: SparkSession, folder: str) -> DataFrame:
+    """The map-state job stopped at the median seq and replaced by one whose entries also hold their latest seq."""
+    old, new = _Run(spark, "map-old"), _Run(spark, "map-new")
+    events = tables.keyed_events(spark, folder)
+    cut = lower_median(events, "seq")
+    landing.land_slice(events.filter(F.col("seq") <= cut), old.landing, 0)
+    _await(pipelines.map_state_job(old.events(), old.checkpoint, AVAILABLE_NOW))
+    landing.land_slice(events.filter(F.col("seq") > cut), new.landing, 0)
+    before = state_tables.map_entries(spark, old.checkpoint)
+    _await(pipelines.latest_map_state_job(new.events(), before, new.checkpoint, AVAILABLE_NOW))
+    return state_tables.latest_map_entries(spark, new.checkpoint)
+
+
+@_replay("keyed_events")
+def windowed_job_report(spark: SparkSession, folder: str, batches: int = 10) -> DataFrame:
+    """What the windowed-mean job read, dropped as late, emitted and kept open in each of ten commits."""
+    run = _Run(spark, "windowed-report")
+    job = windowed.WindowedMeanJob(run.checkpoint, run.output, windowed.tumbling(WINDOW_MS), late_output=f"{run.root}/late")
+    _in_commits(run, tables.keyed_events(spark, folder), "seq", batches, lambda events: job.start(events, AVAILABLE_NOW))
+    return windowed.report(spark, job).select(
+        (F.col("batch_id") + 1).cast("int").alias("batch"), "events", "late_events", "windows_emitted", "windows_open", "progress_ts"
+    )

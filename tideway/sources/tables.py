@@ -67,12 +67,25 @@ STATE_EXPORT = T.StructType(
     ]
 )
 
+SOURCE_EVENTS = T.StructType(
+    [
+        T.StructField("arrival_seq", T.LongType()),
+        T.StructField("arrived_ms", T.LongType()),
+        T.StructField("source_id", T.LongType()),
+        T.StructField("timestamp", T.LongType()),
+        T.StructField("key_name", T.StringType()),
+        T.StructField("key_value", T.StringType()),
+        T.StructField("value", T.IntegerType()),
+    ]
+)
+
 SCHEMAS = {
     "keyed_events": KEYED_EVENTS,
     "topic_messages": TOPIC_MESSAGES,
     "generated_events": GENERATED_EVENTS,
     "window_partials": WINDOW_PARTIALS,
     "state_export": STATE_EXPORT,
+    "source_events": SOURCE_EVENTS,
 }
 
 
@@ -103,3 +116,7 @@ def window_partials(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_export(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "state_export")
+
+
+def source_events(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "source_events")

@@ -126,6 +126,32 @@ class MapStateProcessor(StatefulProcessor):
         pass
 
 
+class LatestMapStateProcessor(StatefulProcessor):
+    """Counts each value of a key like :class:`MapStateProcessor` and also keeps the seq of its latest row.
+
+    It can start from that processor's state: entries taken over have no ``last_seq`` until their value comes again.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.occurrences = handle.getMapState(MAP_STATE, "value int", "count long, last_seq long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        # Counts and latest seqs need no order, so each chunk is taken as it comes.
+        for chunk in rows:
+            for value, n, seq in chunk.groupby("value")["seq"].agg(["count", "max"]).itertuples():
+                entry = (int(value),)
+                count, last = self.occurrences.getValue(entry) if self.occurrences.containsKey(entry) else (0, None)
+                self.occurrences.updateValue(entry, (count + int(n), int(seq) if last is None else max(last, int(seq))))
+        return iter(())
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        for value, count in zip(initialState["value"], initialState["occurrences"]):
+            self.occurrences.updateValue((int(value),), (int(count), None))
+
+    def close(self) -> None:
+        pass
+
+
 class KeyedFunctionProcessor(StatefulProcessor):
     """Runs a user function per key with named value, list and map state.
 
@@ -218,6 +244,18 @@ def map_state_stream(events: DataFrame, key_cols: Sequence[str] = KEYS) -> DataF
     )
 
 
+def latest_map_state_stream(events: DataFrame, before: DataFrame, key_cols: Sequence[str] = KEYS) -> DataFrame:
+    """Count each key's values with their latest seq, starting from the map entries ``before`` (key, value, occurrences)."""
+    _require_state_store(events)
+    return events.groupBy(*key_cols).transformWithStateInPandas(
+        statefulProcessor=LatestMapStateProcessor(),
+        outputStructType="value int",
+        outputMode="Append",
+        timeMode="None",
+        initialState=before.select(*key_cols, "value", "occurrences").groupBy(*key_cols),
+    )
+
+
 def keyed_process_stream(
     events: DataFrame,
     fn: Callable[[tuple, pd.DataFrame, KeyedState], pd.DataFrame],

@@ -170,6 +170,11 @@ def map_state_job(events: DataFrame, checkpoint: str, trigger: dict | None = Non
     return _sink(keyed.map_state_stream(events), checkpoint, None, trigger)
 
 
+def latest_map_state_job(events: DataFrame, before: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Take over the map state ``before`` of another job and go on with the seq of each value's latest row beside its count."""
+    return _sink(keyed.latest_map_state_stream(events, before), checkpoint, None, trigger)
+
+
 def keyed_process_job(
     events: DataFrame,
     fn: Callable[[tuple, pd.DataFrame, keyed.KeyedState], pd.DataFrame],

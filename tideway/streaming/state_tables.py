@@ -67,3 +67,11 @@ def map_entries(spark: SparkSession, checkpoint: str, batch_id: int | None = Non
         F.col("user_map_key.value").alias("value"),
         F.col("user_map_value.count").alias("occurrences"),
     )
+
+
+def latest_map_entries(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
+    """Every entry of a map state that also holds the seq of its latest row: key, ``value``, ``occurrences`` and ``last_seq``."""
+    raw = read_state(spark, checkpoint, keyed.MAP_STATE, batch_id)
+    return raw.select(
+        "key.key_name", "key.key_value", "user_map_key.value", F.col("user_map_value.count").alias("occurrences"), "user_map_value.last_seq"
+    )
