@@ -28,12 +28,15 @@ def test_languages(spark):
 
 
 def edit_distance(a, b):
-    row = list(range(len(b) + 1))
+    """Letters to leave out, add, change or swap with the next one."""
+    last, row = [], list(range(len(b) + 1))
     for i, x in enumerate(a):
         now = [i + 1]
         for j, y in enumerate(b):
             now.append(min(row[j + 1] + 1, now[j] + 1, row[j] + (x != y)))
-        row = now
+            if i and j and x == b[j - 1] and a[i - 1] == y:
+                now[-1] = min(now[-1], last[j - 1] + 1)
+        last, row = row, now
     return row[-1]
 
 
@@ -45,6 +48,8 @@ def test_automaton_finds_what_edit_distance_finds():
         for _ in range(rng.randint(0, 4)):
             at = rng.randrange(len(word) + 1)
             word[at : at + rng.randint(0, 1)] = rng.choice(["", "a", "l", "e", "k"])
+            if rng.random() < 0.4:
+                word[at : at + 2] = word[at : at + 2][::-1]
         words.append(("".join(word) or "x").encode())
     data = np.frombuffer(b" ".join(words), "u1")
     found, _, edits = lexicon.match(data, *toxicity.word_spans(data))
@@ -63,7 +68,31 @@ def test_stems_match_whatever_follows():
     assert [words[k] for k in found] == [b"nit", b"nitpick", b"nitwot", b"doltish", b"nitwit"]
     assert terms.tolist() == [0, 0, 0, 2, 0] and not edits.any()
     ranked = [(t, 1.0) for t in (b"dolt", b"nitw*", b"nit*", b"nitwit", b"nitwi*", b"nit", b"do*")]
-    assert [t for t, _ in toxicity.without_covered(ranked)] == [b"dolt", b"nitw*", b"nit", b"do*"]
+    assert [t for t, _ in toxicity.without_covered(ranked)] == [b"dolt", b"nitw*", b"nitwit", b"nit", b"do*"]
+
+
+def test_states_are_few_enough_and_can_be_found_again(monkeypatch):
+    monkeypatch.setattr(toxicity, "MOST_STATES", 40)
+    lexicon = toxicity.LexiconAutomaton([(b"blockhead", 1.0), (b"numbskull", 1.0)])
+    words = [b"blokchead", b"numbskul", b"other", b"blockheads"]
+    data = np.frombuffer(b" ".join(words * 50), "u1")
+    results = [lexicon.match(data, *toxicity.word_spans(data))[2].tolist() for _ in range(3)]
+    assert results[0] == results[1] == results[2] == [1, 1, 1] * 50
+
+
+def test_misspelled_forms_of_a_learned_stem_are_found(spark):
+    forms = "nitwit nitwits nitwitted nitwittery nitwitish nitwitly nitwitness".split()
+    rng, texts = random.Random(6), []
+    for i in range(400):
+        words = sentences(i, 80).split(" ")
+        for _ in range(6 * (i % 4 == 0)):
+            words.insert(rng.randrange(len(words)), rng.choice(forms))
+        texts.append((i, " ".join(words)))
+    marks = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in texts], "doc_id long, toxic int")
+    model = toxicity.fit(table(spark, texts), marks)
+    assert any(t.endswith(b"*") for t, _ in model.lexicon.terms)
+    data = np.frombuffer(b"niwtits nitwts nitwhit plain", "u1")
+    assert model.lexicon.match(data, *toxicity.word_spans(data))[0].tolist() == [0, 1, 2]
 
 
 def test_quoted_terms_count_less():
@@ -149,3 +178,21 @@ def test_secrets(spark):
     rows = secrets.scan(table(spark, texts + [(1000 + k, t) for k, (_, t) in enumerate(ODD[:6])])).collect()
     assert {r["doc_id"] for r in rows if r["secret"]} == {i for i, _ in texts if i % 4 < 2}
     assert secrets.scan(table(spark, [(1, None)])).count() == 0
+
+
+def test_short_values_of_secret_names_are_candidates(spark):
+    # Made-up credentials.
+    texts = [(1, 'password = "hunter2!" here'), (2, "set db_pwd=S3cr.et~Value!9, then"), (3, "the password is long"), (4, "no = hunter2!")]
+    found = {r["doc_id"]: r["value"] for r in secrets.candidates(table(spark, texts)).collect()}
+    assert found == {1: "hunter2!", 2: "S3cr.et~Value!9,"}
+
+
+def test_a_rare_secret_is_judged_among_many_numbers(spark):
+    # Made-up numbers and keys.
+    rng = random.Random(8)
+    texts = [(i, "order " + "".join(rng.choices("0123456789", k=16))) for i in range(5_000)]
+    texts += [(9_000 + k, "with AKIA" + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", k=16))) for k in range(2)]
+    found = secrets.candidates(table(spark, texts))
+    rows = secrets.judge(found, secrets.labels_by_format(), most_labelled=100).collect()
+    assert len(rows) == 5_002 and all(r["score"] is not None for r in rows)
+    assert {r["doc_id"] for r in rows if r["score"] >= 0.5} == {9_000, 9_001}

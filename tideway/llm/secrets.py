@@ -1,6 +1,7 @@
 """Scan for leaked secrets, with a random forest that removes false positives.
 
-Candidates are long runs of key characters. The forest judges each by its
+Candidates are long runs of key characters, and shorter values of any kind that
+are assigned to a secret's name. The forest judges each by its
 length, its changes between kinds of characters, how much of it common words
 cover, the path of its document and the words beside it. It learns from
 labelled findings.
@@ -28,6 +29,8 @@ COMMON_WORDS = (
 )
 SECRET_WORDS = r"pass|pwd|secret|token|credential|auth|api.?key|private|access.?key"
 HASH_WORDS = r"commit|sha|md5|digest|checksum|hash|uuid|guid|build|card|phone|order|isbn"
+# A value of six characters or more that is assigned to a secret's name, at the end of up to three words.
+ASSIGNED = rf"""(?i)(?:{SECRET_WORDS})[^\s=:]*\s*[=:]+\s*["'`]?([^\s"'`]{{6,}})"""
 TEST_PATHS = r"test|example|sample|fixture|mock|doc"
 
 
@@ -43,14 +46,23 @@ def candidates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", p
         F.array_join(F.array(F.get("w", i - 2), F.get("w", i - 1)), " ").alias("before"),
         F.coalesce(F.get("w", i + 1), F.lit("")).alias("after"),
     )
-    spots = F.filter(F.sequence(F.lit(0), F.size("w") - 1), lambda i: F.get("w", i).rlike(CANDIDATE))
+    # Up to the word itself; an assigned value ends with it.
+    upto = lambda i: F.array_join(F.array(F.get("w", i - 2), F.get("w", i - 1), F.get("w", i)), " ")
+    found = lambda i: F.get("w", i).rlike(CANDIDATE) | upto(i).rlike(rf"{ASSIGNED}\S?$")
+    spots = F.filter(F.sequence(F.lit(0), F.size("w") - 1), found)
+    line = F.concat("s.before", F.lit(" "), "s.word")
+    assigned = F.regexp_extract(line, rf"{ASSIGNED}\S?$", 1)
+    runs = F.filter(F.regexp_extract_all("s.word", F.lit(CANDIDATE), F.lit(0)), lambda run: run.rlike(KEY_LIKE))
     return (
-        docs.filter(docs[text].rlike(CANDIDATE))
+        docs.filter(docs[text].rlike(CANDIDATE) | docs[text].rlike(ASSIGNED))
         .select(docs[doc_id].alias("doc_id"), (F.lit("") if path is None else path).alias("path"), words(docs[text]).alias("w"))
         .select("doc_id", "path", "w", spots.alias("spots"))
         .select("doc_id", "path", F.explode(F.transform("spots", near)).alias("s"))
-        .select("doc_id", "path", "s.*", F.explode(F.regexp_extract_all("s.word", F.lit(CANDIDATE), F.lit(0))).alias("value"))
-        .filter(F.col("value").rlike(KEY_LIKE))
+        .select("doc_id", "path", "s.*", assigned.alias("assigned"), runs.alias("runs"))
+        # A run inside an assigned value is part of it.
+        .withColumn("runs", F.filter("runs", lambda run: ~F.col("assigned").contains(run)))
+        .withColumn("runs", F.when(F.col("assigned") != "", F.array_append("runs", F.col("assigned"))).otherwise(F.col("runs")))
+        .select("doc_id", "path", "at", "word", "before", "after", F.explode("runs").alias("value"))
         .select(
             "doc_id", "at", "value", "path",
             F.lower(F.concat_ws(" ", "before", F.expr("substring_index(word, value, 1)"), "after")).alias("beside"),
@@ -88,6 +100,7 @@ def labels_by_format() -> Column:
     return (
         F.when(value.rlike(ISSUED), 1.0)
         .when(value.rlike("^[0-9]+$") | value.rlike("^[a-z]*(/[a-z0-9._-]*)+$"), 0.0)
+        .when(value.rlike(r"^[a-z]+[.,;:!?)]*$"), 0.0)
         .when(value.rlike("^[A-Za-z]+[-_]?[0-9]{1,4}$") | F.lower(value).rlike("example|placeholder|xxxx|0000000"), 0.0)
         .when(F.col("beside").rlike(rf"({SECRET_WORDS})\S*\s*[=:]"), 1.0)
     )
@@ -97,7 +110,7 @@ def judge(found: DataFrame, label: Column, *, most_labelled: int = 20_000, trees
     """``found`` with ``score``, the forest's probability that a candidate is a secret.
 
     The forest learns from about ``most_labelled`` candidates whose ``label``
-    (1 secret, 0 not) is not null, chosen by hash. Without labels of both
+    (1 secret, 0 not) is not null, chosen by hash, half of them of each label. Without labels of both
     kinds nothing can be told apart, and every score is 1.
     """
     inputs = features()
@@ -107,7 +120,8 @@ def judge(found: DataFrame, label: Column, *, most_labelled: int = 20_000, trees
     counts = {r["_label"]: r["count"] for r in labelled.groupBy("_label").count().collect()}
     if len(counts) < 2:
         return found.withColumn("score", F.lit(1.0))
-    share = min(1.0, most_labelled / sum(counts.values()))
+    # Each label has its own rate, so that a rare one is not thinned with the other.
+    share = F.when(F.col("_label") == 1, most_labelled / 2 / counts[1.0]).otherwise(most_labelled / 2 / counts[0.0])
     sample = labelled.filter(F.pmod(F.xxhash64("value", "beside"), F.lit(1 << 20)) < share * (1 << 20))
     forest = RandomForestClassifier(
         featuresCol="_features", labelCol="_label", numTrees=trees, maxDepth=depth, seed=0, probabilityCol="_probability"

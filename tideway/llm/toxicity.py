@@ -37,6 +37,9 @@ SECOND_PERSON = re.compile(rb"\b(you|your|youre|you're|u|ur|tu|toi|vous|du|dich|
 OPENING = re.compile("[\"“„«‘]|(?<!\\w)'".encode())
 CLOSING = re.compile("[\"”“»’]|'(?!\\w)".encode())
 DEAD, UNKNOWN = 0, -1
+# States that are kept from one block of text to the next.
+MOST_STATES = 100_000
+SWAPPED = 1 << 40
 # Ends a term that stands for every word that starts with it.
 STEM = b"*"
 
@@ -50,14 +53,18 @@ def edits_allowed(term: bytes) -> int:
 class LexiconAutomaton:
     """All words within the edit limits of ``terms`` (lower case, with weights).
 
+    An edit is a letter left out, added, changed or swapped with the next one.
     A term that ends in ``*`` is a stem: whatever follows it in a word is free.
-    A state holds such a term as ``~number`` from there on. States are found when first needed and kept in a table of state by byte.
+    A state holds such a term as ``~number`` from there on, and a swap of which
+    one letter is still to come as ``SWAPPED`` plus the node it leads to. States are found when first needed and kept in a table of state by byte.
     ``accepts`` has the term and the edits of a word that ends in a state.
     """
 
     terms: list[tuple[bytes, float]]
     children: list[dict[int, int]] = field(default_factory=lambda: [{}])
     limits: list[int] = field(default_factory=lambda: [0])
+    entered_by: list[int] = field(default_factory=lambda: [0])
+    parents: list[int] = field(default_factory=lambda: [0])
     ends: dict[int, int] = field(default_factory=dict)
     stems: dict[int, int] = field(default_factory=dict)
 
@@ -70,6 +77,8 @@ class LexiconAutomaton:
                     self.children[node][byte] = len(self.children)
                     self.children.append({})
                     self.limits.append(0)
+                    self.entered_by.append(byte)
+                    self.parents.append(node)
                 node = self.children[node][byte]
                 self.limits[node] = max(self.limits[node], limit)
             (self.stems if term.endswith(STEM) else self.ends)[node] = number
@@ -77,15 +86,20 @@ class LexiconAutomaton:
         self.kinds = np.zeros(256, "u1")
         self.kinds[used] = np.arange(1, len(used) + 1)
         self.bytes_of = [None, *used]
+        self._clear()
+
+    def _clear(self) -> None:
+        """Forget all states but the first."""
         self.states: dict[frozenset, int] = {frozenset(): DEAD}
         self.members: list[dict[int, int]] = [{}]
-        self.accepts = np.full((1, 2), -1)
-        self.table = np.full((1, len(used) + 1), DEAD)
+        self.accepts = np.full((1024, 2), -1)
+        self.table = np.full((1024, len(self.bytes_of)), UNKNOWN)
+        self.table[DEAD] = DEAD
         self.start = self._state(self._closed({0: 0}))
 
     def _closed(self, reached: dict[int, int]) -> dict[int, int]:
         """``reached`` with the nodes that skipping letters of a term leads to, and the stems found."""
-        queue = [(node, edits) for node, edits in reached.items() if node >= 0]
+        queue = [(node, edits) for node, edits in reached.items() if 0 <= node < SWAPPED]
         while queue:
             node, edits = queue.pop()
             for child in self.children[node].values():
@@ -102,26 +116,39 @@ class LexiconAutomaton:
             done = [(e, self.ends[n]) for n, e in reached.items() if n in self.ends and e <= edits_allowed(self.terms[self.ends[n]][0])]
             done += [(0, ~n) for n in reached if n < 0]
             best = min(done, default=(-1, -1))
-            self.accepts = np.vstack([self.accepts, [best[1], best[0]]])
-            self.table = np.vstack([self.table, np.full(self.table.shape[1], UNKNOWN)])
+            if len(self.members) > len(self.table):
+                self.accepts = np.vstack([self.accepts, np.full_like(self.accepts, -1)])
+                self.table = np.vstack([self.table, np.full_like(self.table, UNKNOWN)])
+            self.accepts[len(self.members) - 1] = best[1], best[0]
         return self.states[key]
 
     def _step(self, state: int, kind: int) -> int:
         """The state that a byte of ``kind`` leads to."""
         reached = {node: 0 for node in self.members[state] if node < 0}
+        read = self.bytes_of[kind]
         for node, edits in self.members[state].items():
             if node < 0:
                 continue
+            if node >= SWAPPED:
+                child = node - SWAPPED
+                if read == self.entered_by[self.parents[child]] and edits < reached.get(child, 99):
+                    reached[child] = edits
+                continue
             if edits < self.limits[node]:
                 reached[node] = min(edits + 1, reached.get(node, 99))
             for byte, child in self.children[node].items():
-                cost = edits + (byte != self.bytes_of[kind])
+                cost = edits + (byte != read)
                 if cost <= self.limits[child] and cost < reached.get(child, 99):
                     reached[child] = cost
+                after = self.children[child].get(read)
+                if after is not None and byte != read and edits < self.limits[after]:
+                    reached[SWAPPED + after] = min(edits + 1, reached.get(SWAPPED + after, 99))
         return self._state(self._closed(reached))
 
     def match(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Numbers of the words that match, with term and edits. All words move one byte a turn."""
+        if len(self.members) > MOST_STATES:
+            self._clear()
         state, alive, at = np.full(len(starts), self.start), np.arange(len(starts)), starts.copy()
         while len(alive):
             alive = alive[(at[alive] < ends[alive]) & (state[alive] != DEAD)]
@@ -263,13 +290,17 @@ def learn_terms(
 
 
 def without_covered(terms: list[tuple[bytes, float]]) -> list[tuple[bytes, float]]:
-    """``terms``, best first, without those that a better stem covers and shorter forms of that stem."""
+    """``terms``, best first, without the stems that a better stem covers or is covered by.
+
+    Words stay beside the stem that covers them, as only words may be misspelled.
+    """
     kept, stems = [], ()
     for term, weight in terms:
-        stem = term.removesuffix(STEM)
-        if stem.startswith(stems) or (stem != term and any(better.startswith(stem) for better in stems)):
-            continue
-        stems += (stem,) if stem != term else ()
+        if term.endswith(STEM):
+            stem = term.removesuffix(STEM)
+            if stem.startswith(stems) or any(better.startswith(stem) for better in stems):
+                continue
+            stems += (stem,)
         kept.append((term, weight))
     return kept
 
