@@ -27,6 +27,8 @@ from tideway.llm.common import saved
 from tideway.llm.components import connected_components
 
 HASH_SEED = 42
+# Values of the key part by which texts are chosen.
+SLOTS = 1 << 20
 # Bins that an empty one looks at in one step.
 TRIES = 8
 
@@ -218,6 +220,10 @@ def near_duplicates(
         members.join(sizes, "family").select("family", "blocks", "node", F.col("sample.text_key").alias("key"), F.col("sample.doc_id").alias("id")),
         "texts-to-compare",
     )
+    # Most other texts are left out by a part of their key before any text moves; it has few enough values to send to all tasks.
+    slot = lambda key: F.pmod(key, F.lit(SLOTS)).cast("int")
+    some = F.broadcast(wanted.select(slot(F.col("key")).alias("slot")).distinct())
+    texts = texts.join(some, slot(F.col("text_key")) == F.col("slot"), "left_semi")
     found = wanted.join(texts, (wanted["key"] == texts["text_key"]) & wanted["id"].eqNullSafe(texts["doc_id"]))
     links = _confirmed(found.select("family", "blocks", "node", "text"), shingle, least_percent, tasks)
 
