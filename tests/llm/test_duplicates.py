@@ -38,8 +38,12 @@ def test_exact_groups_in_any_tree(spark):
     members = defaultdict(list)
     for i, t in texts:
         members[(t or "").encode().lower()].append(i)
-    for keep, best in (("largest", max), ("smallest", min)):
-        got = exact_dedup.duplicate_groups(docs, text=lower_ascii(docs["text"]), keep=keep, rows_per_run=20, fan_in=3)
+    for keep, best, tree in (
+        ("largest", max, {"rows_per_run": 20, "least_runs": 1, "fan_in": 3}),
+        ("smallest", min, {"least_runs": 1}),
+        ("largest", max, {}),
+    ):
+        got = exact_dedup.duplicate_groups(docs, text=lower_ascii(docs["text"]), keep=keep, **tree)
         want = set()
         for text, ids in members.items():
             want |= {(i, best(ids), len(ids), i == best(ids), hashlib.sha256(text).hexdigest()) for i in ids}

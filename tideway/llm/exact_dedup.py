@@ -2,12 +2,13 @@
 
 Documents are dealt into runs by a hash of their id. Each run is the sorted
 list of its distinct text digests with the id to keep and the number of
-documents. In every round ``fan_in`` neighbouring runs merge into one: equal
-digests become one entry with the best id and the summed count. The winners
-then travel back down the same tree to the documents.
+documents. In round k the runs whose numbers agree but for their k-th digit
+to base ``fan_in`` exchange their entries and become one sorted run: equal
+digests turn into one entry with the best id and the summed count. The
+winners then travel back down the same tree to the documents.
 
 A text that a third of all documents share has one entry a run, so no task
-ever sees more than ``rows_per_run`` documents or ``fan_in`` entries of it.
+ever sees more than one run's documents or ``fan_in`` entries of it.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ def duplicate_groups(
     doc_id: str = "doc_id",
     text: Column | None = None,
     keep: str = "smallest",
-    rows_per_run: int = 65_536,
-    fan_in: int = 256,
+    rows_per_run: int = 1_000_000,
+    least_runs: int = 16,
+    fan_in: int = 4,
 ) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
@@ -36,6 +38,9 @@ def duplicate_groups(
     entries merge only if SHA-256 and length in bytes agree. ``keep`` says
     whether the ``smallest`` or ``largest`` id of a group stays.
 
+    There are at least ``least_runs`` runs, and more where one would hold over
+    ``rows_per_run`` documents.
+
     Null texts count as empty. Null ids lose to any other id; a group without
     one keeps one row with a null ``keep_id``. Of rows equal in id and text
     one is kept. An empty table gives no rows. Other columns are not read.
@@ -50,7 +55,7 @@ def duplicate_groups(
         ),
         "digests",
     )
-    runs = max(1, math.ceil(entries.count() / rows_per_run))
+    runs = max(least_runs, math.ceil(entries.count() / rows_per_run))
     entries = entries.withColumn("run", F.pmod(F.xxhash64("doc_id"), F.lit(runs)))
 
     same = ["run", "digest", "bytes"]
