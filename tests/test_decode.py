@@ -49,9 +49,24 @@ CASES = [
     ('{"timestamp": 1000, "key": {"key": "a", "value": "x"}, "value": 10}} {', False),
     ('{"timestamp": 1000, "key": {"key": "a", "value": "x"}, "value": 10}, "b": {}', False),
     ('{"timestamp": 1000, "key": {"key": "a", "value": "x"}, "value": 7.0000000000000000001}', False),
+    ('{"timestamp": 9007199254740993e0, "key": {"key": "a", "value": "x"}, "value": 70.00e-1}', True),
+    ('{"timestamp": 922337203685477580.7E+1, "key": {"key": "5e2, ", "value": ": 7.0"}, "value": -0e99999999999}', True),
+    ('{"timestamp": 9.223372036854775808e18, "key": {"key": "a", "value": "x"}, "value": 1}', False),
+    ('{"timestamp": 1000, "key": {"key": "a", "value": "x"}, "value": 700000000000000000001e-20}', False),
+    ('{"timestamp": 1000, "key": {"key": "a", "value": "x"}, "value": "700000000000000000001e-20"}', False),
+    ('{"timestamp": 1000, "key": {"key": "a", "value": "x"}, "value": 7.' + "0" * 45 + "1}", False),
+    ('{"timestamp": 1000, "key": {"key": "a", "value": "x"}, "value": 1e99999}', False),
+    ('{"timestamp": 1000, "key": {"key": 5e2, "value": "x"}, "value": 10}', False),
+    (json.dumps({"text": 'say \\ "7.5" ' * 9000, **GOOD}), True),
 ]
 
 
+def test_numbers_keep_every_digit(spark):
+    texts = [text for text, ok in CASES if ok]
+    got = topic.with_decoded(_messages(spark, [t.encode() for t in texts])).orderBy("msg_offset").collect()
+    assert [(r["timestamp"], r["key_name"], r["key_value"], r["value"]) for r in got] == [decode(t.encode()) for t in texts]
+
+
 def _messages(spark, payloads):
     at = datetime.datetime(2026, 3, 5, tzinfo=datetime.timezone.utc)
     rows = [("device-metrics", 0, i, at, None, bytearray(p) if p is not None else None) for i, p in enumerate(payloads)]
