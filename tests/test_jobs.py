@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data, duck, rows_of
 from tideway.functions import records
-from tideway.operators import logging_sink
+from tideway.operators import intervals, logging_sink
 from tideway.plans import batch
 from tideway.plans.sql import reference_sql
 from tideway.sources import generator, tables
@@ -193,6 +193,19 @@ def test_ingest_keeps_messages_that_arrive_below_the_highest_offset(spark, tmp_p
             job.process_batch(_messages(spark, offsets), batch)
     assert sorted(r["msg_offset"] for r in pipelines.ingested(spark, events).collect()) == [1, 2, 3, 4, 11]
     assert sorted(r["msg_offset"] for r in pipelines.quarantined(spark, bad).collect()) == [5, 10]
+    assert sorted(map(tuple, job.received(spark).collect())) == [(0, 1, 5, 5), (0, 10, 11, 2)]
+
+
+def test_ingest_joins_ranges_that_cross_cells_and_reads_no_history(spark, tmp_path):
+    edge = intervals.CELL
+    job = pipelines.IngestJob(str(tmp_path / "ck"), str(tmp_path / "events"), str(tmp_path / "bad"))
+    job.process_batch(_messages(spark, [edge - 2, edge + 1, edge + 1, 2 * edge]), 0)
+    (tmp_path / "events").rename(tmp_path / "moved")
+    (tmp_path / "bad").rename(tmp_path / "moved-bad")
+    job.process_batch(_messages(spark, [edge + 1, edge, edge - 1, edge - 2]), 1)
+    written = pipelines.ingested(spark, job.events).select("msg_offset").union(pipelines.quarantined(spark, job.quarantine).select("msg_offset"))
+    assert sorted(r[0] for r in written.collect()) == [edge - 1, edge]
+    assert sorted(map(tuple, job.received(spark).collect())) == [(0, edge - 2, edge + 1, 4), (0, 2 * edge, 2 * edge, 1)]
 
 
 def test_jobs_stop_when_their_state_is_missing(spark, tmp_path):

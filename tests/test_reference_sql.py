@@ -56,6 +56,7 @@ STREAM_JOBS = [
     ("silent_key_alerts", "silent_key_alerts"),
     ("map_state_upgrade", "map_state_upgrade"),
     ("windowed_job_report", "windowed_job_report"),
+    ("received_offset_ranges", "received_offset_ranges"),
 ]
 
 

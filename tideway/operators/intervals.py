@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # Length of the stretches of time into which a key's events are cut first, so that a hot key is spread over tasks.
 STRETCH_MS = 3_600_000
 # Offsets a cell; the offsets received in one cell are merged by themselves.
-CELL = 10_000
+CELL = 100_000
 
 
 def merge_intervals(parts: DataFrame, keys: Sequence[str], gap: int, totals: Sequence[str] = ()) -> DataFrame:
@@ -52,6 +52,28 @@ def cell(offset_col: str, size: int = CELL):
     return F.floor(F.col(offset_col) / size)
 
 
+def unreceived(messages: DataFrame, ranges: DataFrame, group_cols: Sequence[str], offset_col: str) -> DataFrame:
+    """One copy of every message whose offset lies in none of ``ranges`` (groups, cell, first, last).
+
+    Ranges and messages of a cell are read in the order of their offsets, so
+    copies within ``messages`` fall away in the same pass.
+    """
+    offset = F.col(offset_col)
+    known = ranges.select(*group_cols, "cell", F.struct("first", "last").alias("_range"))
+    rows = messages.select(F.struct("*").alias("_row"), *group_cols, cell(offset_col).alias("cell"), F.struct(offset.alias("first"), offset.alias("last")).alias("_range"))
+    before = Window.partitionBy(*group_cols, "cell").orderBy("_range.first", F.col("_row").isNotNull()).rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max("_range.last").over(before)
+    both = rows.unionByName(known, allowMissingColumns=True).withColumn("_reached", reached)
+    return both.filter(F.col("_row").isNotNull() & (F.col("_reached").isNull() | (F.col("_reached") < F.col("_range.first")))).select("_row.*")
+
+
+def with_received(ranges: DataFrame, messages: DataFrame, group_cols: Sequence[str], offset_col: str) -> DataFrame:
+    """``ranges`` (groups, cell, first, last) joined with the offsets of ``messages``; no range leaves its cell."""
+    offset = F.col(offset_col)
+    new = messages.select(*group_cols, cell(offset_col).alias("cell"), offset.alias("first"), offset.alias("last"))
+    return merge_intervals(ranges.unionByName(new), [*group_cols, "cell"], gap=1)
+
+
 def offset_gaps(received: DataFrame, group_cols: Sequence[str], offset_col: str, time_col: str, cell_size: int = 1_000_000) -> DataFrame:
     """Offsets missing between received ones: groups, first_missing, last_missing, missing, before_time, after_time.
 

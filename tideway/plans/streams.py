@@ -420,7 +420,14 @@ def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return pipelines.quarantined(spark, f"{run.root}/quarantine")
 
 
-def _ingest_two_runs(spark: SparkSession, folder: str, run: _Run, events_path: str) -> None:
+@_replay("topic_messages")
+def received_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken ranges of offsets that the ingest job has received, read from its saved state."""
+    run = _Run(spark, "ingest-ranges")
+    return _ingest_two_runs(spark, folder, run, f"{run.root}/events").received(spark)
+
+
+def _ingest_two_runs(spark: SparkSession, folder: str, run: _Run, events_path: str) -> pipelines.IngestJob:
     messages = tables.topic_messages(spark, folder)
     cut = messages.agg(F.percentile_approx("broker_time", 0.5, 10_000)).first()[0]
     job = pipelines.IngestJob(f"{run.checkpoint}-ingest", events_path, f"{run.root}/quarantine")
@@ -428,6 +435,7 @@ def _ingest_two_runs(spark: SparkSession, folder: str, run: _Run, events_path: s
     _await(job.start(landing.read_landed(spark, run.landing, TOPIC_MESSAGES), AVAILABLE_NOW))
     landing.land_slice(messages.filter(F.col("broker_time") > F.lit(cut)), run.landing, 1)
     _await(job.start(landing.read_landed(spark, run.landing, TOPIC_MESSAGES), AVAILABLE_NOW))
+    return job
 
 
 TOPIC_ORDER = ["broker_time", "part_id", "msg_offset"]

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tideway.functions import records
-from tideway.operators import logging_sink, running
+from tideway.operators import intervals, logging_sink, running
 from tideway.sources import topic
 from tideway.sources.tables import TOPIC_MESSAGES
 from tideway.streaming import keyed, totals, versioned
@@ -213,25 +213,30 @@ def tap_job(stream: DataFrame, line: Column, checkpoint: str, output: str, trigg
 
 # Ingest of raw topic messages -------------------------------------------------------------
 
-HIGH_WATER = "high_water"
-HIGH_WATER_SCHEMA = T.StructType(
-    [T.StructField("part_id", T.IntegerType()), T.StructField("max_offset", T.LongType())]
+RECEIVED = "received"
+RECEIVED_SCHEMA = T.StructType(
+    [
+        T.StructField("part_id", T.IntegerType()),
+        T.StructField("cell", T.LongType()),
+        T.StructField("first", T.LongType()),
+        T.StructField("last", T.LongType()),
+    ]
 )
-# Largest number of topic partitions whose high-water marks are broadcast to the batch.
-BROADCAST_PARTITIONS = 100_000
 
 
 class IngestJob:
     """Decode the event topic into an events table and a quarantine table.
 
     Per micro-batch: keep the event topic, keep one copy per (partition,
-    offset), and drop the copies of messages that earlier batches wrote. A
-    message above its partition's high-water mark cannot be one; only those at
-    or below it are looked up among the (partition, offset) pairs written so
-    far. Passing messages go to ``events``, failing ones, raw and with the
-    reason, to ``quarantine``; both are written per batch with overwrite, and
-    the high-water marks are versioned beside the checkpoint, so a re-run batch
-    changes nothing.
+    offset), and drop the copies of messages that earlier batches received.
+    What was received is kept as ranges of offsets, so a batch never reads what
+    earlier ones wrote, however late a copy or a missing message comes. Passing
+    messages go to ``events``, failing ones, raw and with the reason, to
+    ``quarantine``; both are written per batch with overwrite, and the ranges
+    are versioned beside the checkpoint, so a re-run batch changes nothing.
+
+    A range ends with its cell of offsets at the latest: a topic without gaps
+    has one row for every :data:`tideway.operators.intervals.CELL` messages.
     """
 
     def __init__(self, checkpoint: str, events: str, quarantine: str, topic_name: str = topic.EVENT_TOPIC):
@@ -241,26 +246,10 @@ class IngestJob:
         self.topic_name = topic_name
         self.root = f"{checkpoint.rstrip('/')}/ingest_state"
 
-    def _written_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """(part_id, msg_offset) of every message that batches before ``batch_id`` wrote."""
-        pairs = [
-            versioned.read_batches(spark, folder, schema).filter(F.col(versioned.BATCH_ID) < batch_id).select("part_id", "msg_offset")
-            for folder, schema in ((self.events, INGESTED_SCHEMA), (self.quarantine, QUARANTINE_SCHEMA))
-        ]
-        return pairs[0].unionByName(pairs[1])
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        marks = versioned.read_version(spark, self.root, HIGH_WATER, batch_id - 1, HIGH_WATER_SCHEMA)
-        distinct = topic.distinct_messages(topic.on_topic(batch, self.topic_name))
-        n_marks = marks.count()
-        marks_side = F.broadcast(marks) if n_marks <= BROADCAST_PARTITIONS else marks
-        marked = distinct.join(marks_side, "part_id", "left")
-        above = F.col("max_offset").isNull() | (F.col("msg_offset") > F.col("max_offset"))
-        fresh, below = marked.filter(above), marked.filter(~above)
-        if n_marks and not below.isEmpty():
-            fresh = fresh.unionByName(below.join(self._written_before(spark, batch_id), ["part_id", "msg_offset"], "left_anti"))
-        fresh = fresh.drop("max_offset")
+        before = versioned.read_version(spark, self.root, RECEIVED, batch_id - 1, RECEIVED_SCHEMA)
+        fresh = intervals.unreceived(topic.on_topic(batch, self.topic_name), before, ["part_id"], "msg_offset")
         decoded = topic.with_decoded(fresh).persist()
         try:
             decoded.filter(F.col("decode_ok")).select(
@@ -269,15 +258,22 @@ class IngestJob:
             decoded.filter(~F.col("decode_ok")).select(*TOPIC_MESSAGES.fieldNames(), "decode_error").write.mode(
                 "overwrite"
             ).parquet(versioned.batch_path(self.quarantine, batch_id))
-            new_marks = (
-                marks.unionByName(decoded.groupBy("part_id").agg(F.max("msg_offset").alias("max_offset")))
-                .groupBy("part_id")
-                .agg(F.max("max_offset").alias("max_offset"))
-            )
-            versioned.write_version(new_marks, self.root, HIGH_WATER, batch_id)
+            after = intervals.with_received(before, decoded, ["part_id"], "msg_offset")
+            versioned.write_version(after, self.root, RECEIVED, batch_id)
         finally:
             decoded.unpersist()
 
+    def received(self, spark: SparkSession) -> DataFrame:
+        """Unbroken ranges of offsets received so far: part_id, first_offset, last_offset, messages."""
+        latest = versioned.latest_batch(spark, self.root, RECEIVED, RECEIVED_SCHEMA)
+        ranges = versioned.read_version(spark, self.root, RECEIVED, latest, RECEIVED_SCHEMA)
+        return intervals.merge_intervals(ranges.drop("cell"), ["part_id"], gap=1).select(
+            "part_id",
+            F.col("first").alias("first_offset"),
+            F.col("last").alias("last_offset"),
+            (F.col("last") - F.col("first") + 1).alias("messages"),
+        )
+
     def start(self, messages: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         return (
             messages.writeStream.foreachBatch(self.process_batch)
