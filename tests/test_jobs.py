@@ -152,6 +152,27 @@ def test_corrected_table_has_the_means_of_all_rows(spark, tmp_path):
         assert means == [("a", "x", 20000, 15.0), ("a", "x", day + 20000, 30.0), ("b", "x", 2 * day + 20000, 7.0)]
 
 
+def test_a_hot_key_has_its_map_state_in_many_partitions(spark, tmp_path):
+    path = lambda name: str(tmp_path / name)
+    now = {"availableNow": True}
+    for part, values in enumerate([range(60), range(30, 90)]):
+        landing.land_slice(_events(spark, [(100 * part + v, 0, "a", "x", v) for v in values]), path("in"), part)
+        pipelines.map_state_job(landing.read_landed(spark, path("in"), KEYED_EVENTS), path("ck"), now).awaitTermination()
+    entries = state_tables.map_entries(spark, path("ck"))
+    assert_same_rows(rows_of(entries), [("a", "x", v, 2 if 30 <= v < 60 else 1) for v in range(90)])
+    assert state_tables.read_state(spark, path("ck")).select("partition_id").distinct().count() > 1
+    # A job that also keeps the latest seq takes the entries over, stops and goes on.
+    landing.land_slice(entries, path("old"), 0)
+    for part, seq in enumerate([500, 400]):
+        landing.land_slice(_events(spark, [(seq, 0, "a", "x", 7)]), path("new"), part)
+        before = landing.read_landed(spark, path("old"), entries.schema)
+        events = landing.read_landed(spark, path("new"), KEYED_EVENTS)
+        pipelines.latest_map_state_job(events, before, path("ck2"), now).awaitTermination()
+    latest = state_tables.latest_map_entries(spark, path("ck2"))
+    assert rows_of(latest.filter("value in (7, 40)")) == [("a", "x", 40, 2, None), ("a", "x", 7, 3, 500)]
+    assert state_tables.read_state(spark, path("ck2")).select("partition_id").distinct().count() > 1
+
+
 def test_log_rows_runs_on_executors(spark, tmp_path):
     df = _events(spark, [(1, 1000, "a", "x", 10)])
     logging_sink.log_rows(df, records.event_text(), "error", enabled=True)

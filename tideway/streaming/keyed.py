@@ -20,13 +20,13 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 KEYS = ["key_name", "key_value"]
 
 RUNNING_STATE = "totals"
 LIST_STATE = "values"
-MAP_STATE = "occurrences"
 
 RUNNING_OUTPUT = "seq long, timestamp long, key_name string, key_value string, mean_value double"
 
@@ -106,52 +106,6 @@ class ListStateProcessor(StatefulProcessor):
         pass
 
 
-class MapStateProcessor(StatefulProcessor):
-    """Counts, per key, the occurrences of each value in a map state; emits nothing."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.occurrences = handle.getMapState(MAP_STATE, "value int", "count long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _ordered(rows, [])
-        if pdf.empty:
-            return iter(())
-        for value, n in pdf["value"].value_counts().items():
-            entry = (int(value),)
-            before = self.occurrences.getValue(entry) if self.occurrences.containsKey(entry) else None
-            self.occurrences.updateValue(entry, ((before[0] if before else 0) + int(n),))
-        return iter(())
-
-    def close(self) -> None:
-        pass
-
-
-class LatestMapStateProcessor(StatefulProcessor):
-    """Counts each value of a key like :class:`MapStateProcessor` and also keeps the seq of its latest row.
-
-    It can start from that processor's state: entries taken over have no ``last_seq`` until their value comes again.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.occurrences = handle.getMapState(MAP_STATE, "value int", "count long, last_seq long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        # Counts and latest seqs need no order, so each chunk is taken as it comes.
-        for chunk in rows:
-            for value, n, seq in chunk.groupby("value")["seq"].agg(["count", "max"]).itertuples():
-                entry = (int(value),)
-                count, last = self.occurrences.getValue(entry) if self.occurrences.containsKey(entry) else (0, None)
-                self.occurrences.updateValue(entry, (count + int(n), int(seq) if last is None else max(last, int(seq))))
-        return iter(())
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        for value, count in zip(initialState["value"], initialState["occurrences"]):
-            self.occurrences.updateValue((int(value),), (int(count), None))
-
-    def close(self) -> None:
-        pass
-
-
 class KeyedFunctionProcessor(StatefulProcessor):
     """Runs a user function per key with named value, list and map state.
 
@@ -234,26 +188,25 @@ def list_state_stream(events: DataFrame, key_cols: Sequence[str] = KEYS) -> Data
 
 
 def map_state_stream(events: DataFrame, key_cols: Sequence[str] = KEYS) -> DataFrame:
-    """Count each key's values in map state; the output stream is empty."""
+    """Count each key's values in map state; the output stream holds the entries that a micro-batch changed.
+
+    The state store has one row per map entry, found by its key and value, so a
+    key with very many rows or values is spread over all state partitions.
+    """
     _require_state_store(events)
-    return events.groupBy(*key_cols).transformWithStateInPandas(
-        statefulProcessor=MapStateProcessor(),
-        outputStructType="value int",
-        outputMode="Append",
-        timeMode="None",
-    )
+    return events.groupBy(*key_cols, "value").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
 def latest_map_state_stream(events: DataFrame, before: DataFrame, key_cols: Sequence[str] = KEYS) -> DataFrame:
-    """Count each key's values with their latest seq, starting from the map entries ``before`` (key, value, occurrences)."""
+    """Count each key's values with their latest seq, taking over the map entries ``before`` (key, value, occurrences).
+
+    ``before`` is a stream too, of the old state's rows. Entries taken over have
+    no latest seq until their value comes again.
+    """
     _require_state_store(events)
-    return events.groupBy(*key_cols).transformWithStateInPandas(
-        statefulProcessor=LatestMapStateProcessor(),
-        outputStructType="value int",
-        outputMode="Append",
-        timeMode="None",
-        initialState=before.select(*key_cols, "value", "occurrences").groupBy(*key_cols),
-    )
+    old = before.select(*key_cols, "value", "occurrences", F.lit(None).cast("long").alias("seq"))
+    new = events.select(*key_cols, "value", F.lit(1).cast("long").alias("occurrences"), "seq")
+    return old.unionByName(new).groupBy(*key_cols, "value").agg(F.sum("occurrences").alias("occurrences"), F.max("seq").alias("last_seq"))
 
 
 def keyed_process_stream(

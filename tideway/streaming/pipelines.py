@@ -31,13 +31,13 @@ DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 KEYS = ["key_name", "key_value"]
 
 
-def _sink(df: DataFrame, checkpoint: str, output: str | None, trigger: dict | None) -> StreamingQuery:
+def _sink(df: DataFrame, checkpoint: str, output: str | None, trigger: dict | None, mode: str = "append") -> StreamingQuery:
     writer = df.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER))
     if output is None:
         writer = writer.format("noop")
     else:
         writer = writer.format("parquet").option("path", output)
-    return writer.outputMode("append").start()
+    return writer.outputMode(mode).start()
 
 
 class RunningMeanJob:
@@ -167,12 +167,15 @@ def list_state_job(events: DataFrame, checkpoint: str, trigger: dict | None = No
 
 def map_state_job(events: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Count each key's values in map state (read it back with ``state_tables.map_entries``)."""
-    return _sink(keyed.map_state_stream(events), checkpoint, None, trigger)
+    return _sink(keyed.map_state_stream(events), checkpoint, None, trigger, "update")
 
 
 def latest_map_state_job(events: DataFrame, before: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Take over the map state ``before`` of another job and go on with the seq of each value's latest row beside its count."""
-    return _sink(keyed.latest_map_state_stream(events, before), checkpoint, None, trigger)
+    """Take over the map state of another job and go on with the seq of each value's latest row beside its count.
+
+    ``before`` streams the old job's entries, as ``state_tables.map_entries`` returns them.
+    """
+    return _sink(keyed.latest_map_state_stream(events, before), checkpoint, None, trigger, "update")
 
 
 def keyed_process_job(

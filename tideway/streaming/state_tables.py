@@ -27,10 +27,12 @@ def state_metadata(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def read_state(
-    spark: SparkSession, checkpoint: str, state_name: str, batch_id: int | None = None, operator_id: int = 0
+    spark: SparkSession, checkpoint: str, state_name: str | None = None, batch_id: int | None = None, operator_id: int = 0
 ) -> DataFrame:
-    """Rows of one named state variable, as of ``batch_id`` (default: the latest committed batch)."""
-    reader = spark.read.format("statestore").option("stateVarName", state_name).option("operatorId", operator_id)
+    """Rows of a job's state, or of one named state variable, as of ``batch_id`` (default: the latest committed batch)."""
+    reader = spark.read.format("statestore").option("operatorId", operator_id)
+    if state_name is not None:
+        reader = reader.option("stateVarName", state_name)
     if batch_id is not None:
         reader = reader.option("batchId", batch_id)
     return reader.load(checkpoint)
@@ -60,18 +62,13 @@ def list_entries(spark: SparkSession, checkpoint: str, batch_id: int | None = No
 
 def map_entries(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
     """Every entry of the per-key map state: key, ``value`` and ``occurrences``."""
-    raw = read_state(spark, checkpoint, keyed.MAP_STATE, batch_id)
-    return raw.select(
-        F.col("key.key_name").alias("key_name"),
-        F.col("key.key_value").alias("key_value"),
-        F.col("user_map_key.value").alias("value"),
-        F.col("user_map_value.count").alias("occurrences"),
-    )
+    raw = read_state(spark, checkpoint, batch_id=batch_id)
+    return raw.select("key.key_name", "key.key_value", "key.value", F.col("value.count").alias("occurrences"))
 
 
 def latest_map_entries(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
     """Every entry of a map state that also holds the seq of its latest row: key, ``value``, ``occurrences`` and ``last_seq``."""
-    raw = read_state(spark, checkpoint, keyed.MAP_STATE, batch_id)
+    raw = read_state(spark, checkpoint, batch_id=batch_id)
     return raw.select(
-        "key.key_name", "key.key_value", "user_map_key.value", F.col("user_map_value.count").alias("occurrences"), "user_map_value.last_seq"
+        "key.key_name", "key.key_value", "key.value", F.col("value.sum").alias("occurrences"), F.col("value.max").alias("last_seq")
     )
