@@ -93,6 +93,29 @@ def test_a_timer_fires_when_progress_reaches_it_and_not_before(spark, tmp_path):
         assert_same_rows(rows_of(silence.pending_timers(spark, f"{folder}/checkpoint", day)), pending)
 
 
+@pytest.mark.parametrize("seed,batches", [(0, 1), (1, 2), (2, 5)])
+def test_silence_job_equals_a_loop_over_its_events(spark, tmp_path, seed, batches):
+    rng, silence_ms = random.Random(seed), 50
+    # Made-up events; many come out of order, some by more than the silence.
+    rows = [(k, 3 * k - rng.choice([0, 0, 5, 70, 200]), "k", rng.choice("aaaaabcdefgh"), 1) for k in range(400)]
+    alerts, pending, highest, progress = [], {}, {}, -1_000
+    for _, timestamp, name, key, _ in rows:
+        progress = max(progress, timestamp)
+        if timestamp > highest.get(key, -1_000):
+            highest[key] = pending[key] = timestamp
+        for silent in [k for k, last in pending.items() if last + silence_ms <= progress]:
+            alerts.append((name, silent, pending[silent], pending.pop(silent) + silence_ms))
+    job = silence.SilenceJob(str(tmp_path / "checkpoint"), str(tmp_path / "out"), silence_ms)
+    for batch in range(batches):
+        part = rows[batch * 400 // batches : (batch + 1) * 400 // batches]
+        events = spark.createDataFrame(part, "seq long, timestamp long, key_name string, key_value string, value int")
+        # A batch that runs again after a failure changes nothing.
+        for _ in range(2):
+            job.process_batch(events, batch)
+    assert_same_rows(rows_of(job.alerts(spark)), alerts)
+    assert_same_rows(rows_of(job.pending(spark)), [("k", key, last, last + silence_ms) for key, last in pending.items()])
+
+
 @pytest.mark.parametrize("buckets", [1, 4, 60])
 def test_longest_rise_equals_a_loop(spark, buckets):
     rng = random.Random(buckets)
