@@ -173,6 +173,18 @@ def test_a_hot_key_has_its_map_state_in_many_partitions(spark, tmp_path):
     assert state_tables.read_state(spark, path("ck2")).select("partition_id").distinct().count() > 1
 
 
+def test_list_state_is_appended_to_without_reading_earlier_entries(spark, tmp_path):
+    path = lambda name: str(tmp_path / name)
+    for part in range(3):
+        seqs = range(20 * part, 20 * part + 20)
+        landing.land_slice(_events(spark, [(s, 0, "a", "x" if s % 4 else "y", -s) for s in seqs]), path("in"), part)
+        events = landing.read_landed(spark, path("in"), KEYED_EVENTS)
+        pipelines.list_state_job(events, path("ck"), {"availableNow": True}).awaitTermination()
+    expected = [("a", "y", s // 4 + 1, s, -s) if s % 4 == 0 else ("a", "x", s - s // 4, s, -s) for s in range(60)]
+    assert_same_rows(rows_of(state_tables.list_entries(spark, path("ck"))), expected)
+    assert_same_rows(rows_of(state_tables.list_entries(spark, path("ck"), 0)), [e for e in expected if e[3] < 20])
+
+
 def test_log_rows_runs_on_executors(spark, tmp_path):
     df = _events(spark, [(1, 1000, "a", "x", 10)])
     logging_sink.log_rows(df, records.event_text(), "error", enabled=True)

@@ -26,7 +26,6 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 KEYS = ["key_name", "key_value"]
 
 RUNNING_STATE = "totals"
-LIST_STATE = "values"
 
 RUNNING_OUTPUT = "seq long, timestamp long, key_name string, key_value string, mean_value double"
 
@@ -85,27 +84,6 @@ class RunningMeanProcessor(StatefulProcessor):
         pass
 
 
-class ListStateProcessor(StatefulProcessor):
-    """Appends every row's (seq, value) to its key's list state; emits nothing."""
-
-    def __init__(self, order_cols: Sequence[str] = ("seq",)):
-        self.order_cols = list(order_cols)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.values = handle.getListState(LIST_STATE, "seq long, value int")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _ordered(rows, self.order_cols)
-        if not pdf.empty:
-            self.values.appendList(
-                list(zip(pdf["seq"].astype("int64").tolist(), pdf["value"].astype("int64").tolist()))
-            )
-        return iter(())
-
-    def close(self) -> None:
-        pass
-
-
 class KeyedFunctionProcessor(StatefulProcessor):
     """Runs a user function per key with named value, list and map state.
 
@@ -176,17 +154,6 @@ def running_mean_stream(
     )
 
 
-def list_state_stream(events: DataFrame, key_cols: Sequence[str] = KEYS) -> DataFrame:
-    """Keep each key's (seq, value) entries in list state; the output stream is empty."""
-    _require_state_store(events)
-    return events.groupBy(*key_cols).transformWithStateInPandas(
-        statefulProcessor=ListStateProcessor(),
-        outputStructType="seq long",
-        outputMode="Append",
-        timeMode="None",
-    )
-
-
 def map_state_stream(events: DataFrame, key_cols: Sequence[str] = KEYS) -> DataFrame:
     """Count each key's values in map state; the output stream holds the entries that a micro-batch changed.
 

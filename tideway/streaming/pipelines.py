@@ -21,10 +21,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tideway.functions import records
-from tideway.operators import intervals, logging_sink, running
+from tideway.operators import intervals, logging_sink, ordering, running
 from tideway.sources import topic
 from tideway.sources.tables import TOPIC_MESSAGES
-from tideway.streaming import keyed, totals, versioned
+from tideway.streaming import keyed, state_tables, totals, versioned
 from tideway.streaming.totals import RunningTotals
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
@@ -161,8 +161,28 @@ def running_mean_stateful_job(
 
 
 def list_state_job(events: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep each key's values in list state (read it back with ``state_tables.list_entries``)."""
-    return _sink(keyed.list_state_stream(events), checkpoint, None, trigger)
+    """Keep each key's values in list state (read it back with ``state_tables.list_entries``).
+
+    A micro-batch appends its entries, numbered from the length that their key's
+    list had before, and saves the new lengths. It neither reads nor writes
+    earlier entries again, and a key with very many rows is spread over tasks.
+    """
+    root = state_tables.list_state_root(checkpoint)
+    lengths = RunningTotals(f"{root}/lengths")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*KEYS, "seq", "value").persist()
+        before = lengths.before(batch.sparkSession, batch_id).persist()
+        try:
+            entries = ordering.running_totals(rows, KEYS, "seq", "value", count_col="position", initial=before)
+            versioned.write_version(entries.select(*state_tables.LIST_SCHEMA.fieldNames()), root, state_tables.ENTRIES, batch_id)
+            lengths.add(before, rows, batch_id)
+        finally:
+            before.unpersist()
+            rows.unpersist()
+
+    writer = events.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
 
 def map_state_job(events: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -7,18 +7,30 @@ committed micro-batch or at a chosen earlier one. ``state-metadata`` lists
 the stateful operators and the batches still available. Reading never
 changes the checkpoint.
 
-Windowed jobs keep their open windows as versioned tables next to their
-checkpoint (see :mod:`tideway.streaming.windowed`); their readers are there.
+The list state job keeps its lists as tables next to its checkpoint, and
+windowed jobs their open windows (see :mod:`tideway.streaming.windowed`, which
+has their readers).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tideway.streaming import keyed
+from tideway.streaming import keyed, versioned
 
 STATUS_TEXT = "State successfully read."
+ENTRIES = "entries"
+LIST_SCHEMA = T.StructType(
+    [
+        T.StructField("key_name", T.StringType()),
+        T.StructField("key_value", T.StringType()),
+        T.StructField("position", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("value", T.IntegerType()),
+    ]
+)
 
 
 def state_metadata(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -49,15 +61,16 @@ def running_state(spark: SparkSession, checkpoint: str, batch_id: int | None = N
     )
 
 
+def list_state_root(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}/list_state"
+
+
 def list_entries(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
-    """Every entry of the per-key list state: key, ``seq`` and ``value``."""
-    raw = read_state(spark, checkpoint, keyed.LIST_STATE, batch_id)
-    return raw.select(
-        F.col("key.key_name").alias("key_name"),
-        F.col("key.key_value").alias("key_value"),
-        F.col("list_element.seq").alias("seq"),
-        F.col("list_element.value").alias("value"),
-    )
+    """Every entry of the per-key list state: key, ``position`` (from 1), ``seq`` and ``value``."""
+    entries = versioned.read_all(spark, list_state_root(checkpoint), ENTRIES, LIST_SCHEMA)
+    if batch_id is not None:
+        entries = entries.filter(F.col(versioned.BATCH_ID) <= batch_id)
+    return entries.drop(versioned.BATCH_ID)
 
 
 def map_entries(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
