@@ -48,3 +48,10 @@ def test_state_rewrite_equals_brute_force(spark, tables_name):
 def test_custom_aggregate_matches_sql(spark, tables_name):
     folder = data(tables_name)
     assert_matches_sql(batch.custom_aggregate(spark, folder), reference_sql("custom_aggregate"), folder)
+
+
+def test_slices_of_two_sources_do_not_decode_messages_again(spark, monkeypatch):
+    read, land = [], streams.landing.land_slice
+    monkeypatch.setattr(streams.landing, "land_slice", lambda df, *place: (read.extend(df.inputFiles()), land(df, *place)))
+    streams.multi_source_watermark(spark, data("sf0.001"))
+    assert read and not [f for f in read if "topic_messages" in f]
