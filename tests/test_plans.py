@@ -10,6 +10,8 @@ import pytest
 
 from tests.conftest import data
 from tideway.plans import batch
+from tideway.sources.tables import KEYED_EVENTS
+from tideway.streaming import pipelines, state_tables
 
 
 def _plan(df) -> str:
@@ -58,3 +60,13 @@ def test_running_mean_shuffles_rows_once(plain):
     # range): partial aggregate, scan over ranges per key, and back to (key, range) for the join.
     assert len(by_range) == 3 and len(by_key) == 1
     assert "SinglePartition" not in plan
+
+
+def test_map_state_jobs_write_entries_without_a_lookup_for_each(spark, tmp_path):
+    spark.createDataFrame([(1, 0, "a", "x", 5, "UTC", 0), (2, 0, "a", "x", 5, "UTC", 0)], KEYED_EVENTS).write.parquet(f"{tmp_path}/in")
+    events = spark.readStream.schema(KEYED_EVENTS).parquet(f"{tmp_path}/in")
+    query = pipelines.map_state_job(events, f"{tmp_path}/ck", {"availableNow": True})
+    query.awaitTermination()
+    # The state store would look up and put every entry on its own.
+    assert [p["stateOperators"] for p in query.recentProgress] == [[]]
+    assert [tuple(r) for r in state_tables.map_entries(spark, f"{tmp_path}/ck").collect()] == [("a", "x", 5, 2)]

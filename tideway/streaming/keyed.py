@@ -154,28 +154,6 @@ def running_mean_stream(
     )
 
 
-def map_state_stream(events: DataFrame, key_cols: Sequence[str] = KEYS) -> DataFrame:
-    """Count each key's values in map state; the output stream holds the entries that a micro-batch changed.
-
-    The state store has one row per map entry, found by its key and value, so a
-    key with very many rows or values is spread over all state partitions.
-    """
-    _require_state_store(events)
-    return events.groupBy(*key_cols, "value").agg(F.count(F.lit(1)).alias("occurrences"))
-
-
-def latest_map_state_stream(events: DataFrame, before: DataFrame, key_cols: Sequence[str] = KEYS) -> DataFrame:
-    """Count each key's values with their latest seq, taking over the map entries ``before`` (key, value, occurrences).
-
-    ``before`` is a stream too, of the old state's rows. Entries taken over have
-    no latest seq until their value comes again.
-    """
-    _require_state_store(events)
-    old = before.select(*key_cols, "value", "occurrences", F.lit(None).cast("long").alias("seq"))
-    new = events.select(*key_cols, "value", F.lit(1).cast("long").alias("occurrences"), "seq")
-    return old.unionByName(new).groupBy(*key_cols, "value").agg(F.sum("occurrences").alias("occurrences"), F.max("seq").alias("last_seq"))
-
-
 def keyed_process_stream(
     events: DataFrame,
     fn: Callable[[tuple, pd.DataFrame, KeyedState], pd.DataFrame],

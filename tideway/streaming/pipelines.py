@@ -24,7 +24,7 @@ from tideway.functions import records
 from tideway.operators import intervals, logging_sink, ordering, running
 from tideway.sources import topic
 from tideway.sources.tables import TOPIC_MESSAGES
-from tideway.streaming import keyed, state_tables, totals, versioned
+from tideway.streaming import keyed, state_tables, versioned
 from tideway.streaming.totals import RunningTotals
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
@@ -122,8 +122,7 @@ class RunningMeanJob:
         overwritten with no rows, and the new job's batches then take their
         places one by one.
         """
-        latest = versioned.latest_batch(spark, self.totals.root, totals.CHANGED, totals.SCHEMA)
-        for later in range(batch_id + 1, latest + 1):
+        for later in range(batch_id + 1, self.totals.latest(spark) + 1):
             path = versioned.batch_path(self.output, self.first_output + later)
             spark.createDataFrame([], spark.read.parquet(path).schema).write.mode("overwrite").parquet(path)
         return RunningMeanJob(
@@ -185,17 +184,39 @@ def list_state_job(events: DataFrame, checkpoint: str, trigger: dict | None = No
     return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
 
+def _save_map_state(entries: DataFrame, checkpoint: str, trigger: dict | None, latest: bool) -> StreamingQuery:
+    """Add up a stream of map entries in tables beside the checkpoint, spread by key and value."""
+    state = state_tables.map_state(checkpoint, latest)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # Entries stay spread over all partitions, however few they are; the session is the stream's own.
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        state.merge(state.before(spark, batch_id), batch, batch_id)
+
+    writer = entries.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
+
+
 def map_state_job(events: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Count each key's values in map state (read it back with ``state_tables.map_entries``)."""
-    return _sink(keyed.map_state_stream(events), checkpoint, None, trigger, "update")
+    """Count each key's values in map state (read it back with ``state_tables.map_entries``).
+
+    The state has one row per map entry, so a key with very many rows or values
+    is spread over all its partitions. A micro-batch writes the entries that it
+    changes (:mod:`tideway.streaming.totals`).
+    """
+    return _save_map_state(events.select(*KEYS, "value", F.lit(1).cast("long").alias("count")), checkpoint, trigger, latest=False)
 
 
 def latest_map_state_job(events: DataFrame, before: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Take over the map state of another job and go on with the seq of each value's latest row beside its count.
 
-    ``before`` streams the old job's entries, as ``state_tables.map_entries`` returns them.
+    ``before`` streams the old job's entries, as ``state_tables.map_entries``
+    returns them. They have no latest seq until their value comes again.
     """
-    return _sink(keyed.latest_map_state_stream(events, before), checkpoint, None, trigger, "update")
+    old = before.select(*KEYS, "value", F.col("occurrences").alias("count"), F.lit(None).cast("long").alias("last_seq"))
+    new = events.select(*KEYS, "value", F.lit(1).cast("long").alias("count"), F.col("seq").alias("last_seq"))
+    return _save_map_state(old.unionByName(new), checkpoint, trigger, latest=True)
 
 
 def keyed_process_job(

@@ -7,8 +7,8 @@ committed micro-batch or at a chosen earlier one. ``state-metadata`` lists
 the stateful operators and the batches still available. Reading never
 changes the checkpoint.
 
-The list state job keeps its lists as tables next to its checkpoint, and
-windowed jobs their open windows (see :mod:`tideway.streaming.windowed`, which
+The list and map state jobs keep their state as tables next to their
+checkpoint, and windowed jobs their open windows (see :mod:`tideway.streaming.windowed`, which
 has their readers).
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideway.streaming import keyed, versioned
+from tideway.streaming.totals import PARTITION, RunningTotals
 
 STATUS_TEXT = "State successfully read."
 ENTRIES = "entries"
@@ -31,6 +32,15 @@ LIST_SCHEMA = T.StructType(
         T.StructField("value", T.IntegerType()),
     ]
 )
+MAP_SCHEMA = T.StructType(
+    [
+        T.StructField("key_name", T.StringType()),
+        T.StructField("key_value", T.StringType()),
+        T.StructField("value", T.IntegerType()),
+        T.StructField("count", T.LongType()),
+    ]
+)
+LATEST_MAP_SCHEMA = T.StructType([*MAP_SCHEMA.fields, T.StructField("last_seq", T.LongType())])
 
 
 def state_metadata(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -41,7 +51,15 @@ def state_metadata(spark: SparkSession, checkpoint: str) -> DataFrame:
 def read_state(
     spark: SparkSession, checkpoint: str, state_name: str | None = None, batch_id: int | None = None, operator_id: int = 0
 ) -> DataFrame:
-    """Rows of a job's state, or of one named state variable, as of ``batch_id`` (default: the latest committed batch)."""
+    """Rows of a job's state, or of one named state variable, as of ``batch_id`` (default: the latest committed batch).
+
+    Each has its ``partition_id``, ``key`` and ``value``, whether the job keeps
+    its state in the state store or, as map state, in tables.
+    """
+    entries = map_state(checkpoint, latest=True)
+    if state_name is None and entries.latest(spark) is not None:
+        rows = entries.as_of(spark, batch_id, located=True)
+        return rows.select(PARTITION, F.struct(*entries.keys).alias("key"), F.struct(*entries.folds).alias("value"))
     reader = spark.read.format("statestore").option("operatorId", operator_id)
     if state_name is not None:
         reader = reader.option("stateVarName", state_name)
@@ -73,15 +91,17 @@ def list_entries(spark: SparkSession, checkpoint: str, batch_id: int | None = No
     return entries.drop(versioned.BATCH_ID)
 
 
+def map_state(checkpoint: str, latest: bool) -> RunningTotals:
+    """The saved map state of a job; with ``latest``, entries have their ``last_seq`` (null if the job keeps none)."""
+    schema, folds = (LATEST_MAP_SCHEMA, {"count": F.sum, "last_seq": F.max}) if latest else (MAP_SCHEMA, {"count": F.sum})
+    return RunningTotals(f"{checkpoint.rstrip('/')}/map_state", schema=schema, folds=folds)
+
+
 def map_entries(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
     """Every entry of the per-key map state: key, ``value`` and ``occurrences``."""
-    raw = read_state(spark, checkpoint, batch_id=batch_id)
-    return raw.select("key.key_name", "key.key_value", "key.value", F.col("value.count").alias("occurrences"))
+    return map_state(checkpoint, latest=False).as_of(spark, batch_id).withColumnRenamed("count", "occurrences")
 
 
 def latest_map_entries(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
     """Every entry of a map state that also holds the seq of its latest row: key, ``value``, ``occurrences`` and ``last_seq``."""
-    raw = read_state(spark, checkpoint, batch_id=batch_id)
-    return raw.select(
-        "key.key_name", "key.key_value", "key.value", F.col("value.sum").alias("occurrences"), F.col("value.max").alias("last_seq")
-    )
+    return map_state(checkpoint, latest=True).as_of(spark, batch_id).withColumnRenamed("count", "occurrences")
