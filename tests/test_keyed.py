@@ -8,6 +8,7 @@ import pytest
 from tests.conftest import assert_matches_sql, assert_same_rows, data, rows_of
 from tideway.plans import batch, streams
 from tideway.plans.sql import reference_sql
+from tideway.streaming import keyed_functions
 
 
 @pytest.mark.parametrize("tables_name", ["sf0.001", "odd"])
@@ -55,3 +56,32 @@ def test_slices_of_two_sources_do_not_decode_messages_again(spark, monkeypatch):
     monkeypatch.setattr(streams.landing, "land_slice", lambda df, *place: (read.extend(df.inputFiles()), land(df, *place)))
     streams.multi_source_watermark(spark, data("sf0.001"))
     assert read and not [f for f in read if "topic_messages" in f]
+
+
+def test_keyed_functions_go_on_from_all_saved_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_functions, "MERGE_EVERY", 2)
+    monkeypatch.setattr(keyed_functions, "CHUNK", 3)
+
+    def history(key, events, state):
+        for event in events:
+            state.list.append((event.seq, event.value))
+            state.map[event.value,] = (event.seq,)
+            state.value = (len(state.list),)
+        yield (*key, *state.value, [seq for seq, _ in state.list], sorted((k, v) for (k,), (v,) in state.map.items()))
+
+    schema = "key_name string, key_value string, n long, seqs array<long>, latest array<struct<k: int, v: long>>"
+    job = keyed_functions.KeyedFunctionJob(history, schema, f"{tmp_path}/ck", f"{tmp_path}/out", ["key_name", "key_value"])
+    seen = []
+    for batch_id in range(5):
+        # Key "b" comes only in the first and last batch, so that its state has to outlast two merges.
+        names = "ab" if batch_id in (0, 4) else "a"
+        rows = [(10 * batch_id + i, name, "x", i % 2) for i in range(4) for name in names]
+        seen += rows
+        events = spark.createDataFrame(rows, "seq long, key_name string, key_value string, value int")
+        job.process_batch(events, batch_id)
+        got = rows_of(spark.read.schema(schema).parquet(f"{tmp_path}/out/batch_id={batch_id}"))
+        assert [r[0] for r in got] == list(names)
+        for name, _, n, seqs, latest in got:
+            mine = [(seq, value) for seq, key, _, value in seen if key == name]
+            assert (n, seqs) == (len(mine), [seq for seq, _ in mine])
+            assert [tuple(e) for e in latest] == sorted({value: seq for seq, value in mine}.items())

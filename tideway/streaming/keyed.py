@@ -15,12 +15,11 @@ micro-batch are held together, so the trigger's size bounds that memory
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 KEYS = ["key_name", "key_value"]
@@ -84,56 +83,6 @@ class RunningMeanProcessor(StatefulProcessor):
         pass
 
 
-class KeyedFunctionProcessor(StatefulProcessor):
-    """Runs a user function per key with named value, list and map state.
-
-    ``fn(key, rows, state)`` receives the key tuple, the key's rows of the
-    micro-batch in arrival order and a :class:`KeyedState`, and returns a
-    pandas DataFrame of output rows (any number, in ``output_schema``).
-    """
-
-    def __init__(
-        self,
-        fn: Callable[[tuple, pd.DataFrame, "KeyedState"], pd.DataFrame],
-        value_schema: str,
-        list_schema: str,
-        map_key_schema: str,
-        map_value_schema: str,
-        order_cols: Sequence[str] = ("seq",),
-    ):
-        self.fn = fn
-        self.schemas = (value_schema, list_schema, map_key_schema, map_value_schema)
-        self.order_cols = list(order_cols)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        value_schema, list_schema, map_key_schema, map_value_schema = self.schemas
-        self.state = KeyedState(
-            handle.getValueState("value", value_schema),
-            handle.getListState("list", list_schema),
-            handle.getMapState("map", map_key_schema, map_value_schema),
-        )
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _ordered(rows, self.order_cols)
-        if pdf.empty:
-            return
-        out = self.fn(key, pdf, self.state)
-        if out is not None and len(out):
-            yield out
-
-    def close(self) -> None:
-        pass
-
-
-class KeyedState:
-    """The named state of one key handed to a user function: ``value``, ``list`` and ``map``."""
-
-    def __init__(self, value, list_, map_):
-        self.value = value
-        self.list = list_
-        self.map = map_
-
-
 def running_mean_stream(
     events: DataFrame,
     seed: DataFrame | None = None,
@@ -152,21 +101,3 @@ def running_mean_stream(
     return grouped.transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=output_schema, outputMode="Append", timeMode="None", **kwargs
     )
-
-
-def keyed_process_stream(
-    events: DataFrame,
-    fn: Callable[[tuple, pd.DataFrame, KeyedState], pd.DataFrame],
-    output_schema: str,
-    value_schema: str = "v long",
-    list_schema: str = "seq long, value int",
-    map_key_schema: str = "k int",
-    map_value_schema: str = "v long",
-    key_cols: Sequence[str] = KEYS,
-) -> DataFrame:
-    """Run ``fn`` per key over a stream with named value, list and map state."""
-    _require_state_store(events)
-    processor = KeyedFunctionProcessor(fn, value_schema, list_schema, map_key_schema, map_value_schema)
-    return events.groupBy(*key_cols).transformWithStateInPandas(
-        statefulProcessor=processor, outputStructType=output_schema, outputMode="Append", timeMode="None"
-    )

@@ -12,9 +12,8 @@ replays pass ``{"availableNow": True}``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +23,7 @@ from tideway.functions import records
 from tideway.operators import intervals, logging_sink, ordering, running
 from tideway.sources import topic
 from tideway.sources.tables import TOPIC_MESSAGES
-from tideway.streaming import keyed, state_tables, versioned
+from tideway.streaming import keyed, keyed_functions, state_tables, versioned
 from tideway.streaming.totals import RunningTotals
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
@@ -221,15 +220,17 @@ def latest_map_state_job(events: DataFrame, before: DataFrame, checkpoint: str,
 
 def keyed_process_job(
     events: DataFrame,
-    fn: Callable[[tuple, pd.DataFrame, keyed.KeyedState], pd.DataFrame],
+    fn: Callable[[tuple, Iterator[tuple], keyed_functions.KeyedState], Iterable[tuple] | None],
     output_schema: str,
     checkpoint: str,
     output: str,
     trigger: dict | None = None,
     **state_schemas: str,
 ) -> StreamingQuery:
-    """Run a user function per key with named value, list and map state."""
-    return _sink(keyed.keyed_process_stream(events, fn, output_schema, **state_schemas), checkpoint, output, trigger)
+    """Run a user function per key with value, list and map state (:class:`tideway.streaming.keyed_functions.KeyedFunctionJob`)."""
+    job = keyed_functions.KeyedFunctionJob(fn, output_schema, checkpoint, output, KEYS, **state_schemas)
+    writer = events.writeStream.foreachBatch(job.process_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
 
 def passthrough_job(
