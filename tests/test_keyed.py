@@ -85,3 +85,6 @@ def test_keyed_functions_go_on_from_all_saved_state(spark, tmp_path, monkeypatch
             mine = [(seq, value) for seq, key, _, value in seen if key == name]
             assert (n, seqs) == (len(mine), [seq for seq, _ in mine])
             assert [tuple(e) for e in latest] == sorted({value: seq for seq, value in mine}.items())
+        saved = job.states(spark, batch_id).selectExpr("key_name", "value.v", "size(list) AS n").groupBy("key_name").agg({"v": "max", "n": "sum"})
+        lengths = {name: sum(key == name for _, key, _, _ in seen) for name in "ab"}
+        assert {r[0]: (r["max(v)"], r["sum(n)"]) for r in saved.collect()} == {name: (n, n) for name, n in lengths.items()}

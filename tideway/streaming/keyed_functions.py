@@ -184,6 +184,13 @@ class KeyedFunctionJob:
         rows = spark.read.schema(full).option("basePath", f"{self.root}/{RESULTS}").parquet(*paths)
         return rows.filter("saved IS NOT NULL").select("saved", versioned.BATCH_ID)
 
+    def states(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The state of every key after ``batch_id``: key, ``value``, ``list`` and ``map``; a long list has several parts."""
+        schema = spark.read.parquet(versioned.version_path(self.root, RESULTS, batch_id)).schema
+        rows = self._saved(spark, schema, batch_id + 1).select("saved.*", versioned.BATCH_ID)
+        newest = rows.groupBy(*self.keys).agg(F.max(versioned.BATCH_ID).alias(versioned.BATCH_ID))
+        return rows.join(newest, [*self.keys, versioned.BATCH_ID]).drop(versioned.BATCH_ID)
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Batches for Python are cut by rows alone: their bytes would be added up again for every row, over all nested columns.
