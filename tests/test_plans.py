@@ -62,6 +62,13 @@ def test_running_mean_shuffles_rows_once(plain):
     assert "SinglePartition" not in plan
 
 
+def test_running_mean_keeps_totals_of_ranges_only_for_heavy_keys(plain):
+    plan = _plan(batch.running_mean_batch(plain, data("sf0.01")))
+    # The rows are cut down to the few keys with very many of them before their totals per range are taken.
+    partial = plan[plan.index("functions=[partial_sum") :].splitlines()[1:3]
+    assert any("BroadcastHashJoin" in line and "Inner" in line for line in partial)
+
+
 def test_map_state_jobs_write_entries_without_a_lookup_for_each(spark, tmp_path):
     spark.createDataFrame([(1, 0, "a", "x", 5, "UTC", 0), (2, 0, "a", "x", 5, "UTC", 0)], KEYED_EVENTS).write.parquet(f"{tmp_path}/in")
     events = spark.readStream.schema(KEYED_EVENTS).parquet(f"{tmp_path}/in")

@@ -39,6 +39,25 @@ def test_running_totals_equal_sequential_fold(spark, rows, per_bucket, parts):
         assert got[i * 7 + 3] == totals[k]
 
 
+def test_running_totals_with_split_keys_initial_totals_and_odd_rows(spark):
+    # Made up: one key with most rows, a null in either key column and in the order, and initial totals that come twice.
+    keys = [("hot", "h"), ("hot", "h"), ("hot", "h"), ("a", "x"), (None, "x"), ("a", None), ("b", "y"), ("c", "z")]
+    rows = [(None if i % 90 == 3 else i, *keys[i % 8 if i % 5 else 0], i % 11) for i in range(1, 900)]
+    starts = [("hot", "h", 100, 7), ("a", "x", 5, 1), ("b", "y", 1, 1), ("b", "y", 2, 1), ("absent", "q", 1, 1), (None, "x", 9, 9)]
+    df = spark.createDataFrame(rows, "seq long, key_name string, key_value string, value int").repartition(3)
+    initial = spark.createDataFrame(starts, "key_name string, key_value string, sum long, count long")
+    got = ordering.running_totals(df, ["key_name", "key_value"], "seq", "value", initial=initial)
+    expected = []
+    for key in {r[1:3] for r in rows if None not in r[1:3]}:
+        for total, count in [s[2:] for s in starts if s[:2] == key] or [(0, 0)]:
+            # Rows without an order value count first and are not returned.
+            for seq, *_, value in sorted((r for r in rows if r[1:3] == key), key=lambda r: r[0] or 0):
+                total, count = total + value, count + 1
+                expected += [(seq, *key, total, count)] if seq else []
+    columns = ["seq", "key_name", "key_value", "running_sum", "running_count"]
+    assert sorted(map(tuple, got.select(*columns).collect())) == sorted(expected)
+
+
 @SETTINGS
 @given(rows=st.lists(EVENT, min_size=1, max_size=60), per_bucket=st.integers(1, 20), parts=st.integers(1, 5))
 def test_progress_equals_sequential_max(spark, rows, per_bucket, parts):

@@ -81,9 +81,12 @@ class RunningMeanJob:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        events = batch.persist()
+        logged = self.input_line is not None and logging_sink.records_enabled("debug")
+        # Several passes follow; without the log they need these columns only.
+        needed = dict.fromkeys([*self.out_cols, *self.order_cols, *KEYS, "value"])
+        events = (batch if logged else batch.select(*needed)).persist()
         try:
-            if self.input_line is not None:
+            if logged:
                 logging_sink.log_rows(events, self.input_line, "debug")
             before = self.totals.before(spark, batch_id, self.seed).persist()
             means = running.running_mean(
