@@ -7,11 +7,12 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data
 from tideway.plans import batch
 from tideway.sources.tables import KEYED_EVENTS
-from tideway.streaming import pipelines, state_tables
+from tideway.streaming import corrections, pipelines, state_tables
 
 
 def _plan(df) -> str:
@@ -69,6 +70,12 @@ def test_running_mean_keeps_totals_of_ranges_only_for_heavy_keys(plain):
     assert any("BroadcastHashJoin" in line and "Inner" in line for line in partial)
 
 
+def test_corrected_means_are_dealt_out_in_one_pass(spark):
+    plan = _plan(corrections.by_day(spark.range(10).withColumn("day", F.col("id") % 3)))
+    # Ranges would run the plan below them once more, for a sample.
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan and "rangepartitioning" not in plan
+
+
 def test_map_state_jobs_write_entries_without_a_lookup_for_each(spark, tmp_path):
     spark.createDataFrame([(1, 0, "a", "x", 5, "UTC", 0), (2, 0, "a", "x", 5, "UTC", 0)], KEYED_EVENTS).write.parquet(f"{tmp_path}/in")
     events = spark.readStream.schema(KEYED_EVENTS).parquet(f"{tmp_path}/in")

@@ -23,15 +23,22 @@ DAY_MS = 86_400_000
 TOTALS_SCHEMA = T.StructType([*windowed.OPEN_SCHEMA.fields, T.StructField("is_late", T.BooleanType())])
 
 
-def _by_day(means: DataFrame) -> DataFrame:
-    """Rows with their day, in ranges, so that a task writes few files and a busy day has many tasks."""
-    day = F.floor(F.col("window_end") / DAY_MS).cast("int")
-    return means.select(*PUBLISHED, day.alias("day")).repartitionByRange("day", *WINDOW)
+def _with_day(means: DataFrame) -> DataFrame:
+    return means.select(*PUBLISHED, F.floor(F.col("window_end") / DAY_MS).cast("int").alias("day"))
+
+
+def by_day(means: DataFrame) -> DataFrame:
+    """Rows dealt out by their day, so that a task writes few files and a busy day has many tasks.
+
+    Adaptive execution splits the busy days by the sizes that it finds after the
+    shuffle; ranges of days would need the rows to be computed twice.
+    """
+    return means.hint("rebalance", F.col("day"))
 
 
 def publish(spark: SparkSession, emitted: str, table: str) -> None:
     """Write the means of all windows that a job has emitted to ``table``."""
-    _by_day(windowed.emitted(spark, emitted)).write.partitionBy("day").parquet(table)
+    by_day(_with_day(windowed.emitted(spark, emitted))).write.partitionBy("day").parquet(table)
 
 
 def published(spark: SparkSession, table: str) -> DataFrame:
@@ -60,9 +67,11 @@ def late_windows(spark: SparkSession, emitted: str, late: str) -> DataFrame:
 
 def correct(spark: SparkSession, table: str, corrections: DataFrame, scratch: str) -> None:
     """Put the corrected means into ``table``; ``scratch`` is a new folder for the days that change."""
-    means = _by_day(corrections.withColumn("mean_value", F.col("corrected_mean")))
-    before = spark.read.parquet(table).join(means.select("day").distinct(), "day", "left_semi")
+    means = _with_day(corrections.withColumn("mean_value", F.col("corrected_mean")))
+    # One row per day, however many windows there are.
+    changed = F.broadcast(means.select("day").distinct())
+    before = spark.read.parquet(table).join(changed, "day", "left_semi")
     kept = before.join(means, WINDOW, "left_anti")
-    _by_day(kept.unionByName(means)).write.partitionBy("day").parquet(scratch)
+    by_day(kept.unionByName(means)).write.partitionBy("day").parquet(scratch)
     days = spark.read.parquet(scratch)
     days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table)
