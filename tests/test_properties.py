@@ -58,6 +58,16 @@ def test_running_totals_with_split_keys_initial_totals_and_odd_rows(spark):
     assert sorted(map(tuple, got.select(*columns).collect())) == sorted(expected)
 
 
+def test_lower_median_counts_rows_once_and_keeps_repeats_and_nulls(spark, monkeypatch):
+    counted = []
+    count = type(spark.range(1)).count
+    monkeypatch.setattr(type(spark.range(1)), "count", lambda df: counted.append(df) or count(df))
+    for values, median in (([3, 1, 2, 2], 2), ([5] * 40, 5), ([*range(300, 0, -1)], 150), ([None], None), ([None, None], None)):
+        counted.clear()
+        assert ordering.lower_median(spark.createDataFrame([(v,) for v in values], "v long"), "v") == median
+        assert len(counted) == 1
+
+
 @SETTINGS
 @given(rows=st.lists(EVENT, min_size=1, max_size=60), per_bucket=st.integers(1, 20), parts=st.integers(1, 5))
 def test_progress_equals_sequential_max(spark, rows, per_bucket, parts):

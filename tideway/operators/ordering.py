rollback_and_replay: count once for the median and read only its range

Symptom: Finding the median seq, where the job is cut, read the whole table five times.
Evidence: For 3,800,000 events, the query read 46.5 million rows in all; two of the passes for the median counted the same rows, and the last one read all rows to sort an eighth of them.
Fix: The number of rows is passed on instead of counted again, and the last pass filters by the values of the range that holds the median, so the scan skips the rest of the file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1782 -> 1564 s, shuffle 7.21 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 18.60 -> 17.51 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 8318 -> 6194 s, shuffle 47.50 -> 30.34 GB, spill 1.00 -> 0.00 GB, read 110.70 -> 103.87 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1683 -> 1179 s, shuffle 6.66 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 17.17 -> 16.12 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -20,7 +20,9 @@ task. Both scans here work in two levels instead:
 
 from __future__ import annotations
 
+import functools
 import math
+import operator
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -226,24 +228,29 @@ def rank_in_order(
     ).drop("_one", "_pos_sum")
 
 
-def values_at_ranks(df: DataFrame, col: str, ranks: Sequence[int]) -> list:
+def values_at_ranks(df: DataFrame, col: str, ranks: Sequence[int], total: int | None = None) -> list:
     """The exact values of ``col`` at the given ``ranks`` (1 is the smallest value).
 
     Rows are counted per order bucket (one small row per bucket reaches the
-    driver), then only the buckets that hold one of the ranks are sorted.
+    driver), then only the buckets that hold one of the ranks are read and sorted.
+    ``total`` is the number of rows, if the caller has counted them.
     """
-    bucketed, _ = add_order_buckets(df, col)
-    counts = sorted((r[0], r[1]) for r in bucketed.groupBy(BUCKET).agg(F.count(F.lit(1))).collect())
-    places, seen = {}, 0
-    for bucket, rows in counts:
+    bucketed, _ = add_order_buckets(df, col, total=total)
+    sizes = bucketed.groupBy(BUCKET).agg(F.count(F.lit(1)), F.min(col), F.max(col)).collect()
+    places, spans, seen = {}, {}, 0
+    for bucket, rows, low, high in sorted(sizes, key=lambda r: r[0]):
         places |= {rank: (bucket, rank - seen) for rank in ranks if seen < rank <= seen + rows}
+        spans[bucket] = F.col(col).between(low, high)
         seen += rows
     missing = set(ranks) - set(places)
     if missing:
         raise ValueError(f"ranks {sorted(missing)} are outside the {seen} rows of the frame")
     wanted = [F.struct(F.lit(b).alias("bucket"), F.lit(r).alias("rank")) for b, r in set(places.values())]
+    buckets = {b for b, _ in places.values()}
+    # Unlike the bucket, the values' range lets the scan skip parts of files.
+    near = functools.reduce(operator.or_, [spans[b] for b in buckets], F.col(col).isNull())
     found = (
-        bucketed.filter(F.col(BUCKET).isin({b for b, _ in places.values()}))
+        bucketed.filter(near & F.col(BUCKET).isin(buckets))
         .select(col, BUCKET)
         .withColumn("_rank", F.row_number().over(Window.partitionBy(BUCKET).orderBy(col)))
         .filter(F.struct(F.col(BUCKET).alias("bucket"), F.col("_rank").alias("rank")).isin(*wanted))
@@ -258,4 +265,4 @@ def lower_median(df: DataFrame, col: str):
     total = df.select(col).count()
     if total == 0:
         raise ValueError("the frame is empty")
-    return values_at_ranks(df, col, [(total + 1) // 2])[0]
+    return values_at_ranks(df, col, [(total + 1) // 2], total)[0]
